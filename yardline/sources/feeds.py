@@ -72,7 +72,8 @@ FEED_DDL = {
     ),
 }
 
-FEED_SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in FEED_DDL.items()}
+# Declared schemas as DDL strings; Spark parses them when a reader uses them.
+FEED_SCHEMAS: dict[str, str] = dict(FEED_DDL)
 
 # The six season feeds landed as bronze tables.
 SEASON_FEEDS = ("plays", "games", "betting_lines", "sp_ratings", "team_seasons", "calendar_weeks")
@@ -101,7 +102,7 @@ def csv_layouts(spark: SparkSession, paths: Iterable[str]) -> dict[tuple[str, ..
     return groups
 
 
-def scan_csv_by_name(spark: SparkSession, paths: Iterable[str], schema: StructType,
+def scan_csv_by_name(spark: SparkSession, paths: Iterable[str], schema: StructType | str,
                      overrides: dict[str, str] | None = None) -> DataFrame:
     """Read plain or gzip CSV files whose column sets or orders differ.
 
@@ -112,6 +113,8 @@ def scan_csv_by_name(spark: SparkSession, paths: Iterable[str], schema: StructTy
     replaces the declared type of a column.
     """
     overrides = overrides or {}
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     declared = {f.name: f.dataType.simpleString() for f in schema.fields}
     declared.update(overrides)
     parts = []
