@@ -29,7 +29,7 @@ def land_bronze(feeds: dict[str, DataFrame], target: str, season_col: str = "fee
     for name, df in feeds.items():
         path = f"{target.rstrip('/')}/{name}"
         df.write.mode("overwrite").partitionBy(season_col).parquet(path)
-        counts = (spark.read.parquet(path).groupBy(season_col).agg(F.count(F.lit(1)).alias("rows"))
+        counts = (spark.read.schema(df.schema).parquet(path).groupBy(season_col).agg(F.count(F.lit(1)).alias("rows"))
                   .select(F.lit(name).alias("table_name"), F.col(season_col).cast("int").alias("season"), "rows"))
         parts.append(counts)
     out = parts[0]
