@@ -78,3 +78,17 @@ def test_declared_schema_reads_missing_columns_as_null(spark):
     df = feeds.read_feed(spark, d, "recruiting_pages")
     assert df.columns == ["page_id", "season", "url", "fetched_at", "html"]
     assert df.filter(F.col("html").isNull()).count() == 1
+
+
+def test_streaming_landing_takes_each_file_once(spark):
+    from yardline.streaming import land_incrementally
+    src = tempfile.mkdtemp(prefix="yardline-src-")
+    out = tempfile.mkdtemp(prefix="yardline-out-")
+    ddl = "id bigint, season int, feed_season int"
+    spark.createDataFrame([(1, 2023, 2023), (2, 2023, 2023)], ddl).coalesce(1).write.parquet(f"{src}/a")
+    args = (spark, src, "*.parquet", ddl, f"{out}/t", f"{out}/cp")
+    assert land_incrementally(*args, recursive=True) == 2
+    assert land_incrementally(*args, recursive=True) == 0
+    spark.createDataFrame([(3, 2024, 2024)], ddl).coalesce(1).write.parquet(f"{src}/b")
+    assert land_incrementally(*args, recursive=True) == 1
+    assert sorted(r["id"] for r in spark.read.parquet(f"{out}/t").collect()) == [1, 2, 3]

@@ -69,3 +69,17 @@ def recruiting_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scheduled game of the stored schedule payloads."""
     return schedule.schedule_from_json(Warehouse(spark, data_dir).feed("schedule_payloads"))
+
+
+def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the game feed through the streaming landing job twice with one
+    checkpoint, as a scheduled job and its rerun; the rerun lands nothing."""
+    from yardline.sources.feeds import FEED_DDL
+    from yardline.streaming import land_incrementally
+    root = new_output_dir(spark, "stream_landing")
+    runs = []
+    for attempt in (1, 2):
+        n = land_incrementally(spark, data_dir, "games.parquet", FEED_DDL["games"], f"{root}/games",
+                               f"{root}/_checkpoint")
+        runs.append((attempt, n))
+    return spark.createDataFrame(runs, "attempt int, rows_landed bigint")
