@@ -143,12 +143,35 @@ def clean_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def clean_plays_light(plays: DataFrame) -> DataFrame:
-    """Deduplicated plays with the garbage flag but no row key.
+# Play columns the key-free aggregates read (garbage time needs period and gap).
+AGGREGATE_COLUMNS = ("game_id", "year", "week", "game_play_number", "pos_team", "def_pos_team", "period",
+                     "pos_score_diff_start", "down", "yards_to_goal", "yards_gained", "EPA", "ep_before",
+                     "success", "rush", "pass", "pass_attempt", "completion", "touchdown", "rusher_player_name")
 
-    Aggregates that never expose a play key use this and skip the window.
+
+def row_hash(df: DataFrame) -> F.Column:
+    """A 160-bit fingerprint of every column: two 64-bit xxhash values (columns
+    in order and reversed) and a 32-bit murmur3 value."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(*reversed(cols)).alias("b"),
+                    F.hash(*cols).alias("c"))
+
+
+def clean_plays_light(plays: DataFrame, columns: tuple[str, ...] | None = AGGREGATE_COLUMNS) -> DataFrame:
+    """Deduplicated plays with the garbage flag but no row key, narrowed to ``columns``.
+
+    Rows equal in every column are kept once: ``distinct`` runs over the kept
+    columns plus a fingerprint of the whole row, so the shuffle carries only
+    those columns while rows that differ anywhere stay apart. Filters that
+    callers apply on kept columns are still pushed below the deduplication.
+    ``columns=None`` keeps every column.
     """
-    return dedup_plays(plays).withColumn("is_garbage_time", garbage_time())
+    p = plays.filter(F.col("game_id").isNotNull())
+    if columns is None:
+        d = p.distinct()
+    else:
+        d = p.select(*[F.col(f"`{c}`") for c in columns], row_hash(p).alias("_row")).distinct().drop("_row")
+    return d.withColumn("is_garbage_time", garbage_time())
 
 
 def consensus_line(lines: DataFrame, exact: bool = True) -> DataFrame:

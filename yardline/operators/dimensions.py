@@ -28,7 +28,8 @@ def _season_index(snap: DataFrame) -> DataFrame:
     window over it is cheap and broadcasting it is safe.
     """
     seasons = snap.select("season").distinct()
-    return seasons.withColumn("_idx", F.dense_rank().over(Window.orderBy("season")))
+    return (seasons.withColumn("_idx", F.dense_rank().over(Window.orderBy("season")))
+            .withColumn("_last", F.max("season").over(Window.partitionBy())))
 
 
 def team_history(team_seasons: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
@@ -41,8 +42,6 @@ def team_history(team_seasons: DataFrame, tracked: Sequence[str] = TRACKED) -> D
     """
     snap = _snapshots(team_seasons)
     idx = _season_index(snap)
-    # One value: the last loaded season, where open versions end.
-    last_season = snap.agg(F.max("season")).first()[0]
     s = snap.join(F.broadcast(idx), "season")
     w = Window.partitionBy("team_id").orderBy("season")
     cur = F.struct(*[F.col(c) for c in tracked])
@@ -53,8 +52,8 @@ def team_history(team_seasons: DataFrame, tracked: Sequence[str] = TRACKED) -> D
     s = s.withColumn("_ver", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     v = s.groupBy("team_id", "_ver").agg(
         F.min("season").alias("valid_from"), F.max("season").alias("_held_to"),
-        F.min_by(cur, F.col("season")).alias("_attrs"))
-    open_ = F.col("_held_to") == F.lit(last_season)
+        F.min_by(cur, F.col("season")).alias("_attrs"), F.max("_last").alias("_last"))
+    open_ = F.col("_held_to") == F.col("_last")
     return v.select(
         "team_id", *[F.col(f"_attrs.{c}").alias(c) for c in ("school", "conference", "division", "classification")],
         "valid_from", F.when(~open_, F.col("_held_to")).alias("valid_to"),
