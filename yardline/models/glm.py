@@ -68,24 +68,37 @@ class GLMFit:
         return rows
 
 
-def _beta_col(values: dict, group: str | None, j: int) -> Column:
-    """Coefficient j for the row's group as a literal (a map lookup when grouped)."""
+def _with_coefficients(data: DataFrame, design: Design, betas: dict, group: str | None):
+    """Attach the current coefficients and return (rows, eta column).
+
+    Without a group they are literals; with one, a table of one row per group
+    (as many rows as fits, not as data) is joined on the group key.
+    """
+    p = design.p
     if group is None:
-        return F.lit(float(values[None][j]))
-    kv = []
-    for g, b in values.items():
-        kv += [F.lit(g), F.lit(float(b[j]))]
-    return F.element_at(F.create_map(*kv), F.col(group))
+        b = betas[None]
+        return data, _dot(design, [F.lit(float(v)) for v in b])
+    spark = data.sparkSession
+    dtype = dict(data.dtypes)[group]
+    table = spark.createDataFrame([(g, *[float(v) for v in b]) for g, b in betas.items()],
+                                  f"{group} {dtype}, " + ", ".join(f"_b{j} double" for j in range(p)))
+    rows = data.join(F.broadcast(table), group)
+    return rows, _dot(design, [F.col(f"_b{j}") for j in range(p)])
 
 
-def _eta(design: Design, betas: dict, group: str | None) -> Column:
+def _dot(design: Design, coefs) -> Column:
     acc = None
-    for j, c in enumerate(design.cols):
-        t = c * _beta_col(betas, group, j)
+    for c, b in zip(design.cols, coefs):
+        t = c * b
         acc = t if acc is None else acc + t
     return acc
 
 
+def _eta(design: Design, betas: dict, group: str | None) -> Column:
+    """eta for an ungrouped fit (coefficients as literals)."""
+    return _dot(design, [F.lit(float(v)) for v in betas[None]])
+
+
 def _family_terms(family: str, y: Column, eta: Column, theta: float | None):
     """(weight, working response times weight, log-likelihood part, mu) columns."""
     if family == "binomial":
@@ -140,7 +153,8 @@ def fit_glm(df: DataFrame, y: str, features: Sequence[str] | Mapping[str, Column
     design = make_design(features, intercept)
     p = design.p
     yc = F.col(y).cast("double")
-    data = df.persist() if cache else df
+    from yardline.sources.storage import materialize
+    data = materialize(df) if cache else df
     try:
         base = data.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect() \
             if group else data.agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect()
@@ -170,12 +184,12 @@ def fit_glm(df: DataFrame, y: str, features: Sequence[str] | Mapping[str, Column
             if family == "negbin" and len(set(thetas_now.values())) > 1:
                 raise NotImplementedError("grouped negative binomial fits need one theta")
             th = next(iter(thetas_now.values())) if family == "negbin" else None
-            eta = _eta(design, betas_now, group)
+            rows, eta = _with_coefficients(data, design, betas_now, group)
             w, wz, ll, mu = _family_terms(family, yc, eta, th)
             extra = {"ll": F.sum(ll)}
             if family == "binomial":
                 extra["sat"] = F.count_if((mu < 1e-10) | (mu > 1 - 1e-10))
-            res = weighted_cross_products(data, design, w, wz, extra, group)
+            res = weighted_cross_products(rows, design, w, wz, extra, group)
             for g, (m, v, ex) in res.items():
                 out[g] = (m, v, float(ex["ll"]), ex.get("sat", 0))
             return out
@@ -237,8 +251,7 @@ def fit_glm(df: DataFrame, y: str, features: Sequence[str] | Mapping[str, Column
             fits[g] = GLMFit(design, family, betas[g], cov, n, dev, loglik, null_dev, iters, converged, th)
         return fits if group else fits[None]
     finally:
-        if cache:
-            data.unpersist()
+        pass
 
 
 THETA_CAP = 1e6
@@ -251,10 +264,11 @@ def _theta_newton(data: DataFrame, yc: Column, design: Design, betas: dict, grou
     The digamma terms depend only on the histogram of y; the terms in mu come
     from one aggregate per step.
     """
-    mu = F.exp(_eta(design, betas, group))
+    rows, eta = _with_coefficients(data, design, betas, group)
+    mu = F.exp(eta)
     t = min(max(theta, 1e-8), THETA_CAP)
     for _ in range(30):
-        r = data.agg(F.sum(F.log(mu + t)).alias("a"), F.sum((yc + t) / (mu + t)).alias("b"),
+        r = rows.agg(F.sum(F.log(mu + t)).alias("a"), F.sum((yc + t) / (mu + t)).alias("b"),
                      F.sum(1.0 / (mu + t)).alias("c"), F.sum((yc + t) / ((mu + t) * (mu + t))).alias("d"),
                      F.count(F.lit(1)).alias("n")).first()
         n = r["n"]

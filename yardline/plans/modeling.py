@@ -14,6 +14,7 @@ from yardline.operators import aggregates, ranking
 from yardline.plans.context import Warehouse
 from yardline.plans.sources_jobs import recruiting_table
 from yardline.sources.sinks import publish_table
+from yardline.sources.storage import materialize
 
 RYOE_FEATURES = ("down", "distance", "yards_to_goal", "score_diff", "defense_sp_rating")
 CPOE_FEATURES = ("down", "distance", "yards_to_goal", "score_diff")
@@ -290,7 +291,7 @@ def period_stability(spark: SparkSession, data_dir: str, periods: tuple[int, int
 
 def _holdout(spark: SparkSession, data_dir: str):
     wh = Warehouse(spark, data_dir)
-    feed = wh.game_feed.persist()
+    feed = materialize(wh.game_feed)
     test_season = wh.latest(feed)
     train = feed.filter(F.col("season") < test_season)
     fit = glm.fit_glm(train, "home_won", WIN_FEATURES, "binomial", on_separation="warn")
@@ -325,7 +326,7 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str, warmup: int = 2
     wh = Warehouse(spark, data_dir)
     feed = wh.game_feed
     latest = wh.latest(feed)
-    hist = feed.filter(F.col("season") < latest).persist()
+    hist = materialize(feed.filter(F.col("season") < latest))
     last = wh.latest(hist)
     if last is None:
         return spark.createDataFrame([], "game_id bigint, fold_week int, home_won int, home_win_prob double")
@@ -356,7 +357,7 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str, warmup: int = 2
 
 def _preseason(spark: SparkSession, data_dir: str):
     wh = Warehouse(spark, data_dir)
-    pri = wh.priors.persist()
+    pri = materialize(wh.priors)
     test_season = wh.latest(pri)
     fit = glm.fit_glm(pri.filter(F.col("season") < test_season), "home_won", PRIOR_FEATURES, "binomial",
                       on_separation="warn")

@@ -31,3 +31,15 @@ def work_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder path no earlier run used, for one job's outputs."""
     return f"{work_root(spark)}/yardline/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame that
+    reads it back, cutting the lineage.
+
+    Iterative fits read their input once per step; after this each step plans
+    a scan of the stored rows instead of the whole upstream plan, and a lost
+    executor costs a re-read, not a recomputation.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
