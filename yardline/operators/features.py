@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardline.operators import cells
 from yardline.operators.conform import flag, settled_game_rows, team_game_sides
 from yardline.operators.facts import keep_members
 
@@ -26,26 +27,27 @@ def entering_form(sides: DataFrame, order: tuple[str, ...] = FORM_ORDER,
                   extra_means: dict[str, str] | None = None) -> DataFrame:
     """Form entering each game from the earlier games of the team's season.
 
-    All frames share one partitioning and ordering, so Spark sorts once. The
-    opener has count 0 and NULL means; NULLs are skipped in means and a NULL
-    still takes a slot in the three-game rolling window.
+    The opener has count 0 and NULL means; NULLs are skipped in means and a
+    NULL still takes a slot in the three-game rolling window. One team can
+    play in a large share of all games, so the running means are built from
+    order-preserving cells of each team-season instead of one window per
+    team-season (see ``cells.running_means``).
     """
-    w = Window.partitionBy("team", "season").orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    last3 = w.rowsBetween(-3, -1)
-    to_date = w.rowsBetween(Window.unboundedPreceding, 0)
-    cols = {
-        "games_entering": F.count(F.lit(1)).over(before).cast("bigint"),
-        "entering_net_epa": F.avg("net_epa").over(before),
-        "entering_off_epa": F.avg("off_epa_per_play").over(before),
-        "entering_def_epa": F.avg("def_epa_per_play").over(before),
-        "entering_win_pct": F.avg(F.col("won").cast("double")).over(before),
-        "roll3_net_epa": F.avg("net_epa").over(last3),
-        "net_epa_to_date": F.avg("net_epa").over(to_date),
+    means = {
+        "entering_net_epa": F.col("net_epa"),
+        "entering_off_epa": F.col("off_epa_per_play"),
+        "entering_def_epa": F.col("def_epa_per_play"),
+        "entering_win_pct": F.col("won"),
     }
     for name, src in (extra_means or {}).items():
-        cols[name] = F.avg(src).over(before)
-    return sides.withColumns(cols)
+        means[name] = F.col(src)
+    form = cells.running_means(sides, ["team", "season"], order, means,
+                               include_current={"net_epa_to_date": F.col("net_epa")},
+                               lags={"roll3_net_epa": (F.col("net_epa"), 3)},
+                               count_col="games_entering")
+    cols = ["games_entering", "entering_net_epa", "entering_off_epa", "entering_def_epa", "entering_win_pct",
+            "roll3_net_epa", "net_epa_to_date", *(extra_means or {})]
+    return form.select(*sides.columns, *cols)
 
 
 def entering_form_view(form: DataFrame) -> DataFrame:

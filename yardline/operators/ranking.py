@@ -3,7 +3,9 @@
 Per-group top-n uses ``row_number() <= n`` directly, which Spark turns into a
 partial group limit before the shuffle. Global top-n with ties kept uses a
 threshold from a distributed ``orderBy().limit()`` instead of an unpartitioned
-window.
+window. Ranks and percentiles within a group count rows by order-preserving
+cells (see ``cells``), because one group (a season) can hold a large share of
+the rows.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.functions.columns import normal_cdf
+from yardline.operators import cells
+from yardline.sources.storage import materialize
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
@@ -40,9 +44,14 @@ def within_rank(df: DataFrame, value: str, n: int, ascending: bool) -> DataFrame
 
 
 def competition_rank(df: DataFrame, group: Sequence[str], value: str, out: str = "rank") -> DataFrame:
-    """Descending rank within groups; ties share the lowest number, NULL stays NULL."""
-    w = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
-    return df.withColumn(out, F.when(F.col(value).isNotNull(), F.rank().over(w)).cast("int"))
+    """Descending rank within groups; ties share the lowest number, NULL stays NULL.
+
+    rank = 1 + rows with a larger value, counted from order-preserving cells,
+    so a large group is never sorted in one task.
+    """
+    r = cells.with_value_counts(df, group, value)
+    rank = F.col("n_total") - F.col("n_below") - F.col("n_equal") + 1
+    return r.select(*df.columns, rank.cast("int").alias(out))
 
 
 def average_rank_percentile(df: DataFrame, group: Sequence[str], value: str, out: str,
@@ -52,13 +61,30 @@ def average_rank_percentile(df: DataFrame, group: Sequence[str], value: str, out
     Ties share the mean of their 1-based positions. Inverted axes give
     100 x (1 - r), so their best value is below 100. NULL stays NULL.
     """
-    v = F.col(value)
-    w = Window.partitionBy(*group).orderBy(v.asc_nulls_last())
-    ties = Window.partitionBy(*group, value)
-    n = F.count(v).over(Window.partitionBy(*group))
-    r = (F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0) / n
-    pct = 100.0 * ((1.0 - r) if invert else r)
-    return df.withColumn(out, F.when(v.isNotNull(), pct))
+    return average_rank_percentiles(df, group, [(value, out, invert)])
+
+
+def average_rank_percentiles(df: DataFrame, group: Sequence[str],
+                             axes: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """Average-rank percentiles on several axes (source, output, invert) in one pass.
+
+    The axes are stacked into one long table of (group, axis, value), so one
+    set of counting stages serves every axis; each axis then joins its counts
+    back by value.
+    """
+    df = materialize(df)
+    long = df.select(*group, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_axis"), F.col(src).cast("double").alias("_v"))
+        for i, (src, _, _) in enumerate(axes)])).alias("_a")).select(*group, "_a.*")
+    counts = materialize(cells.value_counts(long, [*group, "_axis"], "_v"))
+    avg_rank = (F.col("n_below") + (F.col("n_equal") + 1) / 2.0) / F.col("n_total")
+    out = df
+    for i, (src, name, invert) in enumerate(axes):
+        pct = 100.0 * ((1.0 - avg_rank) if invert else avg_rank)
+        t = counts.filter(F.col("_axis") == i).select(*group, F.col("_v").alias("_key"), pct.alias(name))
+        out = cells.join_null_safe(out.withColumn("_key", F.col(src).cast("double")), t, [*group, "_key"],
+                                   "left").drop("_key")
+    return out.select(*df.columns, *[name for _, name, _ in axes])
 
 
 def head_to_head(pairs: DataFrame, profile: DataFrame, sd: float = 13.5) -> DataFrame:

@@ -169,10 +169,10 @@ def team_documents(spark: SparkSession, data_dir: str, season: int | None = None
         "net_epa": F.coalesce("net_epa", F.lit(med["m_net"]).cast("double")),
         "class_rank": F.coalesce(F.col("class_rank"), F.lit(UNRANKED_CLASS))})
     sc = sc.withColumn("_s", F.lit(season))
-    for src, out, inv in (("sp_rating", "rating", False), ("offense_rating", "offense", False),
-                          ("defense_rating", "defense", True), ("net_epa", "efficiency", False),
-                          ("schedule_strength", "schedule", False), ("class_rank", "talent", True)):
-        sc = ranking.average_rank_percentile(sc, ["_s"], src, f"pct_{out}", inv)
+    sc = ranking.average_rank_percentiles(sc, ["_s"], [
+        ("sp_rating", "pct_rating", False), ("offense_rating", "pct_offense", False),
+        ("defense_rating", "pct_defense", True), ("net_epa", "pct_efficiency", False),
+        ("schedule_strength", "pct_schedule", False), ("class_rank", "pct_talent", True)])
     stats = Warehouse(spark, data_dir).feed("player_stats")
     stat_season = stats.filter(F.col("season") <= season).agg(F.max("season")).first()[0]
     leaders = aggregates.category_leaders(stats, stat_season) if stat_season is not None else None

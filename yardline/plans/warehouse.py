@@ -192,9 +192,9 @@ def competition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-rank percentiles of each team on four rating axes per season."""
     r = Warehouse(spark, data_dir).ratings
-    for src, out, inv in (("sp_rating", "pct_rating", False), ("offense_rating", "pct_offense", False),
-                          ("defense_rating", "pct_defense", True), ("sos", "pct_sos", False)):
-        r = ranking.average_rank_percentile(r, ["season"], src, out, inv)
+    r = ranking.average_rank_percentiles(r, ["season"], [
+        ("sp_rating", "pct_rating", False), ("offense_rating", "pct_offense", False),
+        ("defense_rating", "pct_defense", True), ("sos", "pct_sos", False)])
     return r.select("team", "season", "pct_rating", "pct_offense", "pct_defense", "pct_sos")
 
 
