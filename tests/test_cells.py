@@ -85,3 +85,18 @@ def test_cells_follow_the_order_and_keep_ties_together(spark):
     assert [c for _, c in hot] == sorted(c for _, c in hot)
     assert len({c for _, c in hot}) > 4
     assert all(0 <= r["_cell"] < 8 for r in rows)
+
+
+def test_exact_quantile_matches_percentile(spark):
+    rnd = random.Random(3)
+    rows = [("hot", float(rnd.randint(0, 40))) for _ in range(500)] + [("one", 2.5), ("two", 1.0), ("two", 4.0),
+                                                                       ("nulls", None), ("two", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for q in (0.5, 0.75, 0.1):
+        got = {r["g"]: r["quantile"] for r in cells.exact_quantile(df, ["g"], "v", q).collect()}
+        want = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("v", q).alias("p")).collect()
+                if r["p"] is not None}
+        assert got.keys() == want.keys()
+        assert all(near(got[k], want[k]) for k in want), (q, got, want)
+    whole = cells.exact_quantile(df, [], "v", 0.5).first()[0]
+    assert near(whole, df.agg(F.median("v")).first()[0])

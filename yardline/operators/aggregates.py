@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardline.operators import cells
 from yardline.operators.conform import team_game_sides
 from yardline.operators.facts import keep_members
 
@@ -153,8 +154,10 @@ def metric_distribution(df: DataFrame, entity: str, metrics: dict[str, bool]) ->
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"),
                  F.lit(hi).alias("high_good")) for m, hi in metrics.items()])).alias("_x")
     ).select(entity, "_x.*").filter(F.col("value").isNotNull())
-    agg = long.groupBy("metric", "high_good").agg(
-        F.min("value").alias("min"), F.median("value").alias("median"), F.max("value").alias("max"))
+    # The median comes from rank counts, so one metric's values are never buffered in one task.
+    med = cells.exact_quantile(long, ["metric"], "value", 0.5, "median")
+    agg = (long.groupBy("metric", "high_good").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+           .join(med, "metric"))
     # The top entity with the first name on ties: among rows at the max value, the min name.
     top = (long.join(agg.select("metric", F.col("max").alias("_mx")), "metric")
            .filter(F.col("value") == F.col("_mx")).groupBy("metric").agg(F.min(entity).alias("_top")))

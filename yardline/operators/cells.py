@@ -149,3 +149,28 @@ def running_means(df: DataFrame, key: Sequence[str], order: Sequence[str], means
         got = sent.groupBy(*key, "_to").agg(F.avg("_v").alias(name)).withColumnRenamed("_to", count_col)
         s = join_null_safe(s, got, [*key, count_col], "left")
     return s.select(*df.columns, count_col, *means, *include_current, *lags)
+
+
+def exact_quantile(df: DataFrame, group: Sequence[str], value: str, q: float, out: str = "quantile") -> DataFrame:
+    """The q-quantile of ``value`` per group, exact and linearly interpolated.
+
+    Same definition as Spark's ``percentile``: over the n non-NULL values in
+    order, position (n - 1) q, interpolating between the values at its floor
+    and ceiling. The values at those positions are found from rank counts
+    (rows below and equal), so no task holds a whole group. One row per group
+    with a non-NULL value; with no ``group``, one row.
+    """
+    if not group:
+        return exact_quantile(df.withColumn("_all", F.lit(0)), ["_all"], value, q, out).drop("_all")
+    vc = value_counts(df.withColumn(value, F.col(value).cast("double")), group, value)
+    pos = (F.col("n_total") - 1) * F.lit(q)
+    lo, hi = F.floor(pos), F.ceil(pos)
+
+    def at(k: Column) -> Column:
+        return F.when((F.col("n_below") <= k) & (k < F.col("n_below") + F.col("n_equal")), F.col(value))
+
+    g = vc.groupBy(*group).agg(F.max(at(lo)).alias("_lo"), F.max(at(hi)).alias("_hi"),
+                               F.max(pos).alias("_pos"))
+    lo_c, hi_c = F.floor("_pos"), F.ceil("_pos")
+    mixed = (hi_c - F.col("_pos")) * F.col("_lo") + (F.col("_pos") - lo_c) * F.col("_hi")
+    return g.select(*group, F.when(lo_c == hi_c, F.col("_lo")).otherwise(mixed).alias(out))

@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.operators import aggregates, features, ranking
+from yardline.operators import aggregates, cells, features, ranking
 from yardline.plans import modeling
 from yardline.plans.context import Warehouse
 from yardline.plans.sources_jobs import recruiting_table
 from yardline.sources.schedule import latest_schedule
 from yardline.sources.sinks import publish_table
-from yardline.sources.storage import new_output_dir
+from yardline.sources.storage import materialize, new_output_dir
 
 PLACEHOLDER_TEAM = "TBD"
 
@@ -163,7 +163,10 @@ def team_documents(spark: SparkSession, data_dir: str, season: int | None = None
     wh = Warehouse(spark, data_dir)
     season = season or wh.latest(wh.ratings)
     sc = _scorecard(wh, spark, data_dir, season)
-    med = sc.agg(F.median("schedule_strength").alias("m_sos"), F.median("net_epa").alias("m_net")).first()
+    sc = materialize(sc)
+    med = {k: (r[0] if r else None) for k, r in (
+        ("m_sos", cells.exact_quantile(sc, [], "schedule_strength", 0.5).first()),
+        ("m_net", cells.exact_quantile(sc, [], "net_epa", 0.5).first()))}
     sc = sc.withColumns({
         "schedule_strength": F.coalesce("schedule_strength", F.lit(med["m_sos"]).cast("double")),
         "net_epa": F.coalesce("net_epa", F.lit(med["m_net"]).cast("double")),
