@@ -189,3 +189,101 @@ def test_holdout_win_model_and_its_evaluations(spark, sf01):
         for week, g in d.groupby("week"):
             assert got[(week, name)]["n"] == len(g)
             assert close(got[(week, name)]["brier"], ((g[col] - g["home_won"]) ** 2).mean())
+
+
+def pearson(a, b):
+    a, b = np.asarray(a, float), np.asarray(b, float)
+    if a.std() == 0 or b.std() == 0:
+        return None
+    return float(np.corrcoef(a, b)[0, 1])
+
+
+@pytest.mark.parametrize("size,min_half,min_n", [("sf0.1", 40, 10), ("sf0.01", 5, 2)])
+def test_split_half_reliability(spark, size, min_half, min_n):
+    d = os.path.join(data_root(), size)
+    pr = warehouse.player_rushing(spark, d).toPandas()
+    pr = pr[(pr["attempts_odd"] >= min_half) & (pr["attempts_even"] >= min_half)]
+    want = {}
+    for season, g in pr.groupby("season"):
+        if len(g) >= min_n:
+            want[season] = (len(g), pearson(g["ypc_odd"], g["ypc_even"]))
+    got = {r["season"]: r for r in modeling.split_half_reliability(spark, d, min_half, min_n).collect()}
+    assert set(got) == set(want) and want
+    for season, (n, r) in want.items():
+        assert got[season]["n"] == n and close(got[season]["r"], r)
+        assert close(got[season]["spearman_brown"], 2 * r / (1 + r))
+
+
+@pytest.mark.parametrize("size,min_volume,min_n", [("sf0.1", 50, 10), ("sf0.01", 5, 2)])
+def test_period_stability(spark, size, min_volume, min_n):
+    d = os.path.join(data_root(), size)
+    pr = warehouse.player_rushing(spark, d).toPandas()
+    pr = pr[pr["rush_attempts"] >= min_volume]
+    per = pr.groupby(["rusher", "season"])["yards_per_carry"].mean()
+    a, b = per.xs(2023, level="season"), per.xs(2024, level="season")
+    both = a.index.intersection(b.index)
+    got = modeling.period_stability(spark, d, (2023, 2024), min_volume, min_n).collect()
+    if len(both) < min_n:
+        assert got == []
+        return
+    assert len(got) == 1 and got[0]["n"] == len(both)
+    assert close(got[0]["r"], pearson(a[both], b[both]))
+
+
+def test_baseline_comparison(spark, sf01):
+    feed = warehouse.game_model_feed(spark, sf01).toPandas()
+    base = feed.loc[feed["season"] < feed["season"].max(), "home_won"].mean()
+    pred = modeling.win_probability_holdout(spark, sf01).toPandas()
+    pre = modeling.preseason_model(spark, sf01).toPandas()[["game_id", "preseason_prob"]]
+    pred = pred.merge(pre, on="game_id", how="left").assign(naive=base)
+    got = {r["forecaster"]: r for r in evaluation.baseline_comparison(spark, sf01).collect()}
+    cols = {"model": "home_win_prob", "naive": "naive", "market": "market_win_prob", "preseason": "preseason_prob"}
+    assert set(got) == set(cols)
+    for name, col in cols.items():
+        d = pred[pred[col].notna()]
+        y = d["home_won"].astype(float)
+        brier = ((d[col] - y) ** 2).mean()
+        brier_naive = ((base - y) ** 2).mean()
+        assert got[name]["n"] == len(d)
+        assert close(got[name]["brier"], brier)
+        assert close(got[name]["accuracy"], ((d[col] >= 0.5).astype(float) == y).mean())
+        assert close(got[name]["brier_gain"], 1 - brier / brier_naive)
+
+
+def test_rusher_variance_components_maximise_the_restricted_likelihood(spark, sf001):
+    r = modeling.rushing_over_expected(spark, sf001).toPandas()
+    r = r[r["rusher"].notna() & r["ryoe"].notna()]
+    groups = [g.to_numpy() for _, g in r.groupby("rusher")["ryoe"] if len(g) >= 5]
+    big_n = sum(len(g) for g in groups)
+
+    def reml(lam):
+        # -2 restricted log-likelihood with sigma^2 profiled out, evaluated group by group over the raw
+        # values: (I + lam J)^-1 = I - lam / (1 + n lam) J and det(I + lam J) = 1 + n lam.
+        xvx = xvy = logdet = 0.0
+        for g in groups:
+            c = lam / (1 + len(g) * lam)
+            logdet += math.log1p(len(g) * lam)
+            xvx += len(g) - c * len(g) ** 2
+            xvy += g.sum() - c * len(g) * g.sum()
+        mu = xvy / xvx
+        q = sum(((g - mu) ** 2).sum() - lam / (1 + len(g) * lam) * (g - mu).sum() ** 2 for g in groups)
+        return (big_n - 1) * math.log(q / (big_n - 1)) + logdet + math.log(xvx), mu, q / (big_n - 1)
+
+    got = {r["metric"]: r["value"] for r in modeling.rusher_variance_components(spark, sf001).collect()}
+    lam = got["tau"] ** 2 / got["sigma"] ** 2
+    best, mu, sigma2 = reml(lam)
+    assert got["n_groups"] == len(groups) and got["n"] == big_n
+    assert close(got["mu"], mu) and close(got["sigma"] ** 2, sigma2)
+    for other in (lam * 0.9, lam * 1.1, lam * 0.5, lam * 2.0, 0.0):
+        assert best <= reml(other)[0] + 1e-9
+
+    shrunk = {r["rusher"]: r for r in modeling.rusher_shrinkage(spark, sf001).collect()}
+    tau2, s2 = got["tau"] ** 2, got["sigma"] ** 2
+    assert len(shrunk) == len(groups)
+    for name, g in r.groupby("rusher")["ryoe"]:
+        if len(g) < 5:
+            continue
+        n, m = len(g), g.mean()
+        want = got["mu"] + n * tau2 / (n * tau2 + s2) * (m - got["mu"])
+        assert shrunk[name]["carries"] == n and close(shrunk[name]["raw_ryoe"], m)
+        assert close(shrunk[name]["shrunk_ryoe"], want) and close(shrunk[name]["shrinkage"], m - want)
