@@ -60,9 +60,13 @@ def recruiting_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def recruiting_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract class ranks from stored pages, reporting pages without a rank table."""
     raw = Warehouse(spark, data_dir).feed("recruiting_pages")
-    missing = pages.pages_without_rank_table(raw).collect()
-    for m in missing:
+    # Report pages without a rank table: their count, and a few of them by name.
+    missing = pages.pages_without_rank_table(raw)
+    n_missing = missing.count()
+    for m in missing.limit(20).collect():
         log.warning("page %s (season %s) has no rank table: %s", m["page_id"], m["season"], m["url"])
+    if n_missing > 20:
+        log.warning("%d pages in all have no rank table", n_missing)
     return pages.extract_rank_table(raw)
 
 
