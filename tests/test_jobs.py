@@ -287,3 +287,23 @@ def test_rusher_variance_components_maximise_the_restricted_likelihood(spark, sf
         want = got["mu"] + n * tau2 / (n * tau2 + s2) * (m - got["mu"])
         assert shrunk[name]["carries"] == n and close(shrunk[name]["raw_ryoe"], m)
         assert close(shrunk[name]["shrunk_ryoe"], want) and close(shrunk[name]["shrinkage"], m - want)
+
+
+def test_kmeans_archetypes_are_a_lloyd_fixed_point(spark, sf01):
+    z = modeling.style_zscores(spark, sf01).toPandas()
+    km = modeling.kmeans_archetypes(spark, sf01).toPandas()
+    j = z.merge(km, on=["team", "season"])
+    assert len(j) == len(z) == len(km)
+    zc = list(modeling.ZCOLS)
+    centers = j.groupby("cluster")[zc].mean()
+    assert len(centers) == 5
+    x = j[zc].to_numpy()
+    d2 = ((x[:, None, :] - centers.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    own = d2[np.arange(len(j)), centers.index.get_indexer(j["cluster"])]
+    # Every team-season is at least as near its own cluster's mean as any other.
+    assert np.all(own <= d2.min(axis=1) + 1e-9)
+    assert close(km["total_wss"].iloc[0], own.sum())
+
+    prof = {r["cluster"]: r for r in modeling.cluster_profile(spark, sf01).collect()}
+    sizes = j.groupby("cluster").size()
+    assert sorted(r["n_teams"] for r in prof.values()) == sorted(sizes)
