@@ -307,3 +307,21 @@ def test_kmeans_archetypes_are_a_lloyd_fixed_point(spark, sf01):
     prof = {r["cluster"]: r for r in modeling.cluster_profile(spark, sf01).collect()}
     sizes = j.groupby("cluster").size()
     assert sorted(r["n_teams"] for r in prof.values()) == sorted(sizes)
+
+
+def test_pca_archetypes_match_an_eigen_decomposition(spark, sf01):
+    z = modeling.style_zscores(spark, sf01).toPandas()
+    pca = modeling.team_archetypes_pca(spark, sf01).toPandas()
+    j = z.merge(pca, on=["team", "season"])
+    assert len(j) == len(z) == len(pca)
+    x = j[list(modeling.ZCOLS)].to_numpy()
+    vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    for i, col in enumerate(("pc1", "pc2")):
+        want = (x - x.mean(axis=0)) @ vecs[:, i]
+        got = j[col].to_numpy()
+        sign = 1.0 if got @ want >= 0 else -1.0
+        # Scores are defined up to the sign of the component and a shift by a constant.
+        assert np.allclose(sign * got - (sign * got).mean(), want - want.mean(), atol=1e-6)
+        assert close(j[f"var_share{i + 1}"].iloc[0], vals[i] / vals.sum())
