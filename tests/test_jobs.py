@@ -325,3 +325,23 @@ def test_pca_archetypes_match_an_eigen_decomposition(spark, sf01):
         # Scores are defined up to the sign of the component and a shift by a constant.
         assert np.allclose(sign * got - (sign * got).mean(), want - want.mean(), atol=1e-6)
         assert close(j[f"var_share{i + 1}"].iloc[0], vals[i] / vals.sum())
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recruiting_overperformance_is_a_least_squares_line(spark, size):
+    d = os.path.join(data_root(), size)
+    rp = modeling.recruiting_production(spark, d).toPandas()
+    full = rp[rp["rank_247"].notna() & rp["sp_rating"].notna()]
+    x, y = full["rank_247"].astype(float).to_numpy(), full["sp_rating"].astype(float).to_numpy()
+    slope, intercept = np.polyfit(x, y, 1)
+    resid = y - (intercept + slope * x)
+    r2 = 1 - (resid ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    got = modeling.recruiting_overperformance(spark, d).toPandas()
+    assert len(got) == len(rp)
+    g = got.merge(full[["team", "season"]], on=["team", "season"])
+    assert len(g) == len(full)
+    for r in g.itertuples():
+        assert close(r.predicted, intercept + slope * r.rank_247)
+        assert close(r.residual, r.sp_rating - r.predicted)
+    assert close(got["r2"].iloc[0], r2)
+    assert close(got["correlation"].iloc[0], pearson(x, y))
