@@ -345,3 +345,25 @@ def test_recruiting_overperformance_is_a_least_squares_line(spark, size):
         assert close(r.residual, r.sp_rating - r.predicted)
     assert close(got["r2"].iloc[0], r2)
     assert close(got["correlation"].iloc[0], pearson(x, y))
+
+
+def test_passing_td_poisson_matches_newton(spark, sf01):
+    s = Warehouse(spark, sf01).passing.toPandas()
+    s = s[s["opponent_defense_rating"].notna()]
+    x = np.column_stack([np.ones(len(s)), np.log(s["pass_attempts"].astype(float)),
+                         s["opponent_defense_rating"].astype(float)])
+    y = s["passing_tds"].astype(float).to_numpy()
+    beta = np.zeros(3)
+    beta[0] = math.log(y.mean())
+    for _ in range(100):
+        mu = np.exp(x @ beta)
+        step = np.linalg.solve(x.T @ (x * mu[:, None]), x.T @ (y - mu))
+        beta += step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * np.exp(x @ beta)[:, None]))))
+    got = coef_table(modeling.passing_td_poisson(spark, sf01))
+    for i, term in enumerate(["(Intercept)", *modeling.TD_FEATURES]):
+        assert close(got[term]["estimate"], beta[i]), term
+        assert close(got[term]["std_error"], se[i]), term
+        assert close(got[term]["rate_ratio"], math.exp(beta[i])), term
