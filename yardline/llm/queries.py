@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm import byte_bpe, licenses, merkle, packing, quality, rules, secrets, shards
+from yardline.llm import byte_bpe, jaccard, licenses, merkle, packing, quality, repeats, rules, secrets, shards
+from yardline.llm.expressions import blank_words
 
 N_SHARDS = 40
 SEQUENCE_TOKENS = 2048
@@ -97,3 +98,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[kind(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
         F.sha2(secrets.written(F.col("strong")).cast("binary"), 256).alias("base_sha256"),
         secrets.written(F.array_sort(F.concat("strong", "linked"))).alias("spans"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard.near_duplicates(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without passages that earlier documents hold."""
+    left = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
+    return left.select("doc_id", blank_words(F.col("text")).alias("words"), "n_removed").select(
+        "doc_id", (F.size("words") + F.col("n_removed")).cast("long").alias("n_words"), "n_removed",
+        F.sha2(F.array_join("words", " ").cast("binary"), 256).alias("kept_sha256"))

@@ -68,6 +68,7 @@ def find(docs: DataFrame) -> DataFrame:
     """Columns doc_id, text, strong and linked: arrays of spans (start, kind as place in KINDS, end), sorted.
 
     A null text counts as empty and has no spans; repeated rows are scanned each.
+    doc_id is passed on as it is, whatever its type.
     """
     text = F.col("text")
     strong = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")).select(
@@ -98,3 +99,13 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, cut, lambda seen: F.concat(
         F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))))
+
+
+def masked(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """All columns of the documents, with every secret in the text replaced by the mark; a null text stays null."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = find(docs.select(row.alias("doc_id"), "text"))
+    text = redacted(F.col("text"), F.array_sort(F.concat("strong", "linked")), mark)
+    return found.select("doc_id.*", text.alias("masked_text")).select(
+        *[F.when(F.col("text").isNotNull(), F.col("masked_text")).alias("text") if c == "text" else F.col(f"`{c}`")
+          for c in docs.columns])
