@@ -155,103 +155,100 @@ def fit_glm(df: DataFrame, y: str, features: Sequence[str] | Mapping[str, Column
     yc = F.col(y).cast("double")
     from yardline.sources.storage import materialize
     data = materialize(df) if cache else df
-    try:
-        base = data.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect() \
-            if group else data.agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect()
-        stats = {(r[group] if group else None): (int(r["n"]), float(r["sy"] or 0.0)) for r in base}
-        if not stats:
-            raise SingularDesignError("no rows to fit")
-        betas = {}
-        for g, (n, sy) in stats.items():
-            if n <= p:
-                raise SingularDesignError(f"{n} rows for {p} terms")
-            ybar = sy / n
-            b0 = np.zeros(p)
-            if intercept:
-                if family == "binomial":
-                    ybar = min(max(ybar, 1e-6), 1 - 1e-6)
-                    b0[0] = math.log(ybar / (1 - ybar))
-                else:
-                    b0[0] = math.log(max(ybar, 1e-6))
-            betas[g] = b0
-        thetas = {g: (theta if theta is not None else 1.0) for g in stats}
-        estimate_theta = family == "negbin" and theta is None
-        hist = _y_histogram(data, y, group) if family == "negbin" else None
-        const = _count_constants(data, y, group) if family in ("poisson", "negbin") else None
-
-        def one_pass(betas_now: dict, thetas_now: dict) -> dict:
-            out = {}
-            if family == "negbin" and len(set(thetas_now.values())) > 1:
-                raise NotImplementedError("grouped negative binomial fits need one theta")
-            th = next(iter(thetas_now.values())) if family == "negbin" else None
-            rows, eta = _with_coefficients(data, design, betas_now, group)
-            w, wz, ll, mu = _family_terms(family, yc, eta, th)
-            extra = {"ll": F.sum(ll)}
-            if family == "binomial":
-                extra["sat"] = F.count_if((mu < 1e-10) | (mu > 1 - 1e-10))
-            res = weighted_cross_products(rows, design, w, wz, extra, group)
-            for g, (m, v, ex) in res.items():
-                out[g] = (m, v, float(ex["ll"]), ex.get("sat", 0))
-            return out
-
-        iters, converged = 0, False
-        prev_ll = {g: -math.inf for g in stats}
-        info = {}
-        for outer in range(50 if estimate_theta else 1):
-            for it in range(max_iter):
-                iters += 1
-                res = one_pass(betas, thetas)
-                done = True
-                for g, (m, v, ll, sat) in res.items():
-                    check_full_rank(m, design.terms)
-                    new = np.linalg.solve(m, v)
-                    step = np.max(np.abs(new - betas[g]) / (np.abs(betas[g]) + 1e-3))
-                    if step > tol and abs(ll - prev_ll[g]) > tol * (abs(ll) + 1e-3):
-                        done = False
-                    betas[g], prev_ll[g] = new, ll
-                    info[g] = (m, ll, sat)
-                if done:
-                    converged = True
-                    break
-            if not estimate_theta:
-                break
-            g0 = next(iter(stats))
-            new_theta = _theta_newton(data, yc, design, betas, group, thetas[g0], hist[g0])
-            change = abs(new_theta - thetas[g0]) / thetas[g0]
-            for g in thetas:
-                thetas[g] = new_theta
-            if change < 1e-8:
-                break
-            converged = False
-        # Final pass at the solution for the information matrix and likelihood.
-        res = one_pass(betas, thetas)
-        fits = {}
-        for g, (m, v, ll, sat) in res.items():
-            n, sy = stats[g]
-            if family == "binomial" and sat:
-                msg = f"{sat} fitted probabilities are 0 or 1: the classes are separated"
-                if on_separation == "error":
-                    raise SeparationError(msg)
-                log.warning(msg)
-            if not converged and on_separation == "error":
-                raise ConvergenceError(f"IRLS did not converge in {iters} iterations")
-            cov = np.linalg.inv(m)
-            th = thetas[g] if family == "negbin" else None
-            loglik = ll
-            if family == "poisson":
-                loglik = ll - const[g]
-            elif family == "negbin":
-                loglik = ll + sum(c * (math.lgamma(yv + th) - math.lgamma(th)) for yv, c in hist[g]) - const[g]
+    base = data.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect() \
+        if group else data.agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect()
+    stats = {(r[group] if group else None): (int(r["n"]), float(r["sy"] or 0.0)) for r in base}
+    if not stats:
+        raise SingularDesignError("no rows to fit")
+    betas = {}
+    for g, (n, sy) in stats.items():
+        if n <= p:
+            raise SingularDesignError(f"{n} rows for {p} terms")
+        ybar = sy / n
+        b0 = np.zeros(p)
+        if intercept:
             if family == "binomial":
-                ybar = sy / n
-                null_ll = 0.0 if ybar in (0.0, 1.0) else sy * math.log(ybar) + (n - sy) * math.log(1 - ybar)
-                dev, null_dev = -2 * loglik, -2 * null_ll
+                ybar = min(max(ybar, 1e-6), 1 - 1e-6)
+                b0[0] = math.log(ybar / (1 - ybar))
             else:
-                dev, null_dev = float("nan"), float("nan")
-            fits[g] = GLMFit(design, family, betas[g], cov, n, dev, loglik, null_dev, iters, converged, th)
-        return fits if group else fits[None]
-    finally:
-        pass
+                b0[0] = math.log(max(ybar, 1e-6))
+        betas[g] = b0
+    thetas = {g: (theta if theta is not None else 1.0) for g in stats}
+    estimate_theta = family == "negbin" and theta is None
+    hist = _y_histogram(data, y, group) if family == "negbin" else None
+    const = _count_constants(data, y, group) if family in ("poisson", "negbin") else None
+
+    def one_pass(betas_now: dict, thetas_now: dict) -> dict:
+        out = {}
+        if family == "negbin" and len(set(thetas_now.values())) > 1:
+            raise NotImplementedError("grouped negative binomial fits need one theta")
+        th = next(iter(thetas_now.values())) if family == "negbin" else None
+        rows, eta = _with_coefficients(data, design, betas_now, group)
+        w, wz, ll, mu = _family_terms(family, yc, eta, th)
+        extra = {"ll": F.sum(ll)}
+        if family == "binomial":
+            extra["sat"] = F.count_if((mu < 1e-10) | (mu > 1 - 1e-10))
+        res = weighted_cross_products(rows, design, w, wz, extra, group)
+        for g, (m, v, ex) in res.items():
+            out[g] = (m, v, float(ex["ll"]), ex.get("sat", 0))
+        return out
+
+    iters, converged = 0, False
+    prev_ll = {g: -math.inf for g in stats}
+    info = {}
+    for outer in range(50 if estimate_theta else 1):
+        for it in range(max_iter):
+            iters += 1
+            res = one_pass(betas, thetas)
+            done = True
+            for g, (m, v, ll, sat) in res.items():
+                check_full_rank(m, design.terms)
+                new = np.linalg.solve(m, v)
+                step = np.max(np.abs(new - betas[g]) / (np.abs(betas[g]) + 1e-3))
+                if step > tol and abs(ll - prev_ll[g]) > tol * (abs(ll) + 1e-3):
+                    done = False
+                betas[g], prev_ll[g] = new, ll
+                info[g] = (m, ll, sat)
+            if done:
+                converged = True
+                break
+        if not estimate_theta:
+            break
+        g0 = next(iter(stats))
+        new_theta = _theta_newton(data, yc, design, betas, group, thetas[g0], hist[g0])
+        change = abs(new_theta - thetas[g0]) / thetas[g0]
+        for g in thetas:
+            thetas[g] = new_theta
+        if change < 1e-8:
+            break
+        converged = False
+    # Final pass at the solution for the information matrix and likelihood.
+    res = one_pass(betas, thetas)
+    fits = {}
+    for g, (m, v, ll, sat) in res.items():
+        n, sy = stats[g]
+        if family == "binomial" and sat:
+            msg = f"{sat} fitted probabilities are 0 or 1: the classes are separated"
+            if on_separation == "error":
+                raise SeparationError(msg)
+            log.warning(msg)
+        if not converged and not (family == "binomial" and sat):
+            raise ConvergenceError(f"IRLS did not converge in {iters} iterations")
+        cov = np.linalg.inv(m)
+        th = thetas[g] if family == "negbin" else None
+        loglik = ll
+        if family == "poisson":
+            loglik = ll - const[g]
+        elif family == "negbin":
+            loglik = ll + sum(c * (math.lgamma(yv + th) - math.lgamma(th)) for yv, c in hist[g]) - const[g]
+        if family == "binomial":
+            ybar = sy / n
+            null_ll = 0.0 if ybar in (0.0, 1.0) else sy * math.log(ybar) + (n - sy) * math.log(1 - ybar)
+            dev, null_dev = -2 * loglik, -2 * null_ll
+        else:
+            dev, null_dev = float("nan"), float("nan")
+        fits[g] = GLMFit(design, family, betas[g], cov, n, dev, loglik, null_dev, iters, converged, th)
+    return fits if group else fits[None]
 
 
 THETA_CAP = 1e6

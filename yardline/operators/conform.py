@@ -151,8 +151,12 @@ AGGREGATE_COLUMNS = ("game_id", "year", "week", "game_play_number", "pos_team",
 
 def row_hash(df: DataFrame) -> F.Column:
     """A 160-bit fingerprint of every column: two 64-bit xxhash values (columns
-    in order and reversed) and a 32-bit murmur3 value."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    in order and reversed) and a 32-bit murmur3 value.
+
+    Spark's hashes skip NULLs, so each column also counts as NULL or not;
+    otherwise a value would hash alike in whichever nullable column it stands.
+    """
+    cols = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
     return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(*reversed(cols)).alias("b"),
                     F.hash(*cols).alias("c"))
 
@@ -174,15 +178,14 @@ def clean_plays_light(plays: DataFrame, columns: tuple[str, ...] | None = AGGREG
     return d.withColumn("is_garbage_time", garbage_time())
 
 
-def consensus_line(lines: DataFrame, exact: bool = True) -> DataFrame:
+def consensus_line(lines: DataFrame) -> DataFrame:
     """One line per game: medians of spreads and totals across bookmakers.
 
     Repeated bookmaker rows and NULL spreads count as providers; medians skip
-    NULLs. ``exact=False`` swaps the exact median for ``percentile_approx``,
-    whose buffer is bounded on a game with a very large number of rows.
+    NULLs.
     """
     def med(c: str) -> F.Column:
-        return (F.median(c) if exact else F.percentile_approx(c, 0.5, 10000).cast("double")).alias(c)
+        return F.median(c).alias(c)
 
     return lines.groupBy("game_id").agg(
         F.min("season").alias("season"), F.min("week").alias("week"),

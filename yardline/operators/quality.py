@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.sources.sinks import publish_table
+
 RESULT_SCHEMA = "check string, table_name string, column_name string, failures bigint, status string"
 
 
@@ -118,11 +120,13 @@ class DataTestFailure(RuntimeError):
 
 def raise_on_failure(results: DataFrame) -> DataFrame:
     """Stop the run if any result row is 'fail' or 'error'; otherwise return the results."""
-    failed = results.filter(F.col("status").isin("fail", "error")).limit(20).collect()
-    if failed:
-        lines = ", ".join(f"{r['check']}:{r['table_name']}.{r['column_name']}={r['failures']}" for r in failed)
-        raise DataTestFailure(f"data tests failed: {lines}")
-    return results
+    stored = publish_table(results, "data_test_results")
+    failed = stored.filter(F.col("status").isin("fail", "error"))
+    if n_failed := failed.count():
+        r = failed.first()
+        raise DataTestFailure(f"{n_failed} data tests failed, such as {r['check']}:{r['table_name']}.{r['column_name']}="
+                              f"{r['failures']}; the table data_test_results holds them all")
+    return stored
 
 
 def layer_counts(spark: SparkSession, tables: dict[str, tuple[str, DataFrame]]) -> DataFrame:

@@ -23,8 +23,12 @@ from yardline.sources.storage import materialize
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group by ``order`` (which must be total), numbered 1..n."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
+    return number_rows(df, group, order, rank_col).filter(F.col(rank_col) <= n)
+
+
+def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """Every row with its place (from 1) in its group by ``order``, which must be total."""
+    return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
 
 
 def within_rank(df: DataFrame, value: str, n: int, ascending: bool) -> DataFrame:

@@ -15,6 +15,7 @@ from yardline.operators.quality import union_all
 from yardline.plans import modeling
 from yardline.plans.context import Warehouse
 from yardline.sources.sinks import publish_table
+from yardline.sources.storage import materialize
 
 Y, P, Q = "home_won", "home_win_prob", "market_win_prob"
 
@@ -232,3 +233,33 @@ def long_to_wide(long: DataFrame, runs: tuple[str, ...]) -> DataFrame:
 def wide_to_long(wide: DataFrame, runs: tuple[str, ...]) -> DataFrame:
     """Unpivot the wide form back to its non-NULL long rows."""
     return wide.unpivot(["model", "metric"], list(runs), "run", "value").filter(F.col("value").isNotNull())
+
+
+def _metric_rows(model: str, row: DataFrame) -> DataFrame:
+    """The columns of a one-row table as long rows (model, metric, value)."""
+    return row.select(F.lit(model).alias("model"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in row.columns])).alias("m")).select(
+        "model", "m.metric", "m.value")
+
+
+def completion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit quality of the completion model against always predicting the base rate."""
+    scored = modeling.completion_over_expected(spark, data_dir).select(
+        F.round(F.col("completion_prob") + F.col("cpoe")).alias("y"), F.col("completion_prob").alias("p"))
+    clipped = F.least(F.greatest("p", F.lit(1e-15)), F.lit(1 - 1e-15))
+    rate = F.avg("y")
+    return _metric_rows("cpoe", scored.agg(
+        F.avg((F.col("y") - F.col("p")) ** 2).alias("brier"), rate.alias("completion_rate"),
+        (rate * (1 - rate)).alias("brier_baseline"),
+        (-F.avg(F.col("y") * F.log(clipped) + (1 - F.col("y")) * F.log(1 - clipped))).alias("log_loss"),
+        F.count(F.lit(1)).alias("n_obs")))
+
+
+def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the weekly forecasts, pooled over all predicted games."""
+    games = materialize(modeling.walk_forward_predictions(spark, data_dir))
+    auc = evaluate.roc_auc(games, "home_won", "home_win_prob")
+    s = evaluate.probability_summary(games, "home_won", "home_win_prob")
+    return _metric_rows("win_prob", s.select(
+        F.col("brier").alias("cv_brier"), F.col("log_loss").alias("cv_log_loss"),
+        F.lit(auc).cast("double").alias("cv_auc"), F.col("n").alias("cv_n")))

@@ -239,7 +239,21 @@ def rusher_shrinkage(spark: SparkSession, data_dir: str, min_n: int = 5) -> Data
     """Raw and pooled mean RYOE per rusher."""
     g = _ryoe_groups(spark, data_dir, min_n)
     vc = mixed.fit_random_intercept(g)
-    return mixed.shrink_group_means(g, vc, "rusher").withColumnRenamed("rusher", "rusher")
+    return mixed.shrink_group_means(g, vc, "rusher")
+
+
+def rusher_ryoe_by_season(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
+    """Raw and pooled mean RYOE per rusher and season, beside the season before.
+
+    One fit covers all seasons, so that they share a scale.
+    """
+    carries = rushing_over_expected(spark, data_dir).filter(F.col("rusher").isNotNull())
+    groups = materialize(mixed.group_summaries(
+        carries.withColumn("rusher_season", F.struct("rusher", "season")), "ryoe", "rusher_season", min_n))
+    pooled = mixed.shrink_group_means(groups, mixed.fit_random_intercept(groups), "rusher_season").select(
+        "rusher_season.rusher", F.col("rusher_season.season").cast("int").alias("season"), "carries", "raw_ryoe", "shrunk_ryoe")
+    before = pooled.select("rusher", (F.col("season") + 1).alias("season"), F.col("shrunk_ryoe").alias("previous_shrunk_ryoe"))
+    return pooled.join(before, ["rusher", "season"], "left")
 
 
 # Recruiting.

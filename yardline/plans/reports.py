@@ -69,9 +69,8 @@ def projected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = sides.groupBy("team", "forecast_season").agg(
         F.count(F.lit(1)).alias("games"), F.sum("p").alias("projected_wins"), F.avg("p").alias("avg_win_prob"))
     agg = agg.withColumn("projected_losses", F.col("games") - F.col("projected_wins"))
-    ranked = ranking.top_n_per_group(agg, ["forecast_season"],
-                                     [F.col("projected_wins").desc(), F.col("team")], n=2**31 - 1,
-                                     rank_col="projected_rank")
+    ranked = ranking.number_rows(agg, ["forecast_season"], [F.col("projected_wins").desc(), F.col("team")],
+                                 "projected_rank")
     out = ranked.select("team", "forecast_season", "games", "projected_wins", "projected_losses",
                         "avg_win_prob", F.col("projected_rank").cast("int"))
     return publish_table(out, "team_forecast")
@@ -205,3 +204,24 @@ def team_documents(spark: SparkSession, data_dir: str, season: int | None = None
     out = docs.select("team", F.lit(season).alias("season"), slug.alias("slug"), F.to_json(doc).alias("document"))
     out.select("document").write.mode("overwrite").text(new_output_dir(spark, "team_documents"))
     return out
+
+
+def conference_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean team rating and record against other conferences, per conference and season."""
+    wh = Warehouse(spark, data_dir)
+    rated = wh.ratings.filter(F.col("conference").isNotNull()).groupBy("season", "conference").agg(
+        F.count(F.lit(1)).alias("rated_teams"), F.avg("sp_rating").alias("mean_rating"))
+    settled = wh.feed("games").filter(
+        F.col("completed") & F.col("home_points").isNotNull() & F.col("away_points").isNotNull()
+        & (F.col("home_conference") != F.col("away_conference")))
+    gap = F.col("home_points") - F.col("away_points")
+    sides = settled.select("season", F.inline(F.array(
+        F.struct(F.col("home_conference").alias("conference"), F.signum(gap).alias("result")),
+        F.struct(F.col("away_conference").alias("conference"), F.signum(-gap).alias("result")))))
+    record = sides.groupBy("season", "conference").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("result") > 0).alias("wins"),
+        F.count_if(F.col("result") < 0).alias("losses"), F.count_if(F.col("result") == 0).alias("ties"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return rated.join(record, ["season", "conference"], "full_outer").select(
+        F.col("season").cast("int").alias("season"), "conference", count("rated_teams"), "mean_rating",
+        *map(count, ("games", "wins", "losses", "ties")), (F.col("wins") / F.col("games")).alias("win_pct"))

@@ -11,6 +11,7 @@ from yardline.operators import quality
 from yardline.plans.context import Warehouse
 from yardline.sources import landing, pages, schedule
 from yardline.sources.feeds import SEASON_FEEDS
+from yardline.sources.sinks import publish_table
 from yardline.sources.storage import new_output_dir, work_root
 
 log = logging.getLogger(__name__)
@@ -60,13 +61,9 @@ def recruiting_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def recruiting_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract class ranks from stored pages, reporting pages without a rank table."""
     raw = Warehouse(spark, data_dir).feed("recruiting_pages")
-    # Report pages without a rank table: their count, and a few of them by name.
-    missing = pages.pages_without_rank_table(raw)
-    n_missing = missing.count()
-    for m in missing.limit(20).collect():
-        log.warning("page %s (season %s) has no rank table: %s", m["page_id"], m["season"], m["url"])
-    if n_missing > 20:
-        log.warning("%d pages in all have no rank table", n_missing)
+    missing = publish_table(pages.pages_without_rank_table(raw), "pages_without_rank_table")
+    if n_missing := missing.count():
+        log.warning("%d pages have no rank table; the table pages_without_rank_table names them", n_missing)
     return pages.extract_rank_table(raw)
 
 
@@ -83,7 +80,10 @@ def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_output_dir(spark, "stream_landing")
     runs = []
     for attempt in (1, 2):
-        n = land_incrementally(spark, data_dir, "games.parquet", FEED_DDL["games"], f"{root}/games",
+        # As a pattern, the path may be a file or a folder of part files.
+        n = land_incrementally(spark, f"{data_dir}/games.parquet*", "*.parquet", FEED_DDL["games"], f"{root}/games",
                                f"{root}/_checkpoint")
+        if attempt == 1 and n == 0:
+            raise landing.EmptyFeedError("the game feed delivered no rows")
         runs.append((attempt, n))
     return spark.createDataFrame(runs, "attempt int, rows_landed bigint")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,31 @@ def land_bronze(feeds: dict[str, DataFrame], target: str, season_col: str = "fee
     return out
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on the file system the cluster uses for it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def append_partition(df: DataFrame, path: str, rows: int) -> int:
     """Write ``df`` (known to hold ``rows`` rows) to ``path`` once.
 
-    An existing partition or empty input writes nothing. Returns rows written.
+    A complete partition or empty input writes nothing. Rows are written beside
+    the partition, under a name that readers skip, and renamed when complete. A
+    folder that a stopped write left without its ``_SUCCESS`` marker is renamed
+    out of the way and written anew. Returns rows written.
     """
-    if rows == 0 or path_exists(df.sparkSession, path):
+    spark = df.sparkSession
+    if rows == 0 or path_exists(spark, f"{path}/_SUCCESS"):
         return 0
-    df.write.mode("errorifexists").parquet(path)
+    parent, name = path.rsplit("/", 1)
+    run = uuid.uuid4().hex
+    df.write.parquet(f"{parent}/_writing-{run}-{name}")
+    if path_exists(spark, path):
+        move(spark, path, f"{parent}/_incomplete-{run}-{name}")
+    move(spark, f"{parent}/_writing-{run}-{name}", path)
     return rows
 
 

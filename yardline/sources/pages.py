@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 TABLE_RE = r"(?is)<table[^>]*>(.*?)</table>"
 ROW_RE = r"(?is)<tr[^>]*>(.*?)</tr>"
 HEADER_CELL_RE = r"(?is)<th[^>]*>(.*?)</th>"
-DATA_CELL_RE = r"(?is)<td[^>]*>(.*?)</td>"
+# Rows may name the team in a header cell, so both kinds of cells count, in order.
+CELL_RE = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
+DATA_CELL_RE = r"(?is)<td\b"
 TAG_RE = r"(?s)<[^>]*>"
 FOOTNOTE_RE = r"\[[^\]]*\]"
 LEADING_DIGITS_RE = r"^([0-9]+)"
@@ -24,22 +26,22 @@ ENTITIES = {"&nbsp;": " ", "&amp;": "&", "&#39;": "'", "&quot;": '"'}
 
 
 def cell_text(c: Column) -> Column:
-    """Visible text of a cell: tags removed and a few entities decoded."""
+    """Visible text of a cell: tags removed, a few entities decoded, and no white space around it."""
     t = F.regexp_replace(c, TAG_RE, "")
     for ent, ch in ENTITIES.items():
         t = F.replace(t, F.lit(ent), F.lit(ch))
-    return t
+    return F.regexp_replace(t, r"^\s+|\s+$", "")
 
 
 def leading_rank(c: Column) -> Column:
     """The leading run of digits of the trimmed text as an integer, else NULL."""
-    digits = F.regexp_extract(F.trim(c), LEADING_DIGITS_RE, 1)
+    digits = F.regexp_extract(c, LEADING_DIGITS_RE, 1)
     return F.when(digits != "", digits.cast("int"))
 
 
 def _headers(table: Column) -> Column:
     return F.transform(F.regexp_extract_all(table, F.lit(HEADER_CELL_RE), F.lit(1)),
-                       lambda h: F.lower(F.trim(cell_text(h))))
+                       lambda h: F.lower(cell_text(h)))
 
 
 def with_rank_table(pages: DataFrame) -> DataFrame:
@@ -77,15 +79,15 @@ def extract_rank_table(pages: DataFrame) -> DataFrame:
         idx(lambda h: h.contains("rivals")).alias("_i_rivals"),
         idx(lambda h: h.contains("on3")).alias("_i_on3"),
         F.posexplode(F.regexp_extract_all("_table", F.lit(ROW_RE), F.lit(1))).alias("_pos", "_row"))
-    r = p.withColumn("_cells", F.regexp_extract_all("_row", F.lit(DATA_CELL_RE), F.lit(1))).filter(
-        F.size("_cells") > 0)
+    r = p.withColumn("_cells", F.regexp_extract_all("_row", F.lit(CELL_RE), F.lit(1))).filter(
+        F.col("_row").rlike(DATA_CELL_RE))
 
     def cell(i: str) -> Column:
         return F.when(F.col(i) > 0, cell_text(F.try_element_at("_cells", F.col(i))))
 
     r = r.select(
         "page_id", "season", "_pos",
-        F.trim(F.regexp_replace(cell("_i_name"), FOOTNOTE_RE, "")).alias("team"),
+        F.regexp_replace(F.regexp_replace(cell("_i_name"), FOOTNOTE_RE, ""), r"^\s+|\s+$", "").alias("team"),
         leading_rank(cell("_i_247")).alias("rank_247"),
         leading_rank(cell("_i_rivals")).alias("rank_rivals"),
         leading_rank(cell("_i_on3")).alias("rank_on3"))
