@@ -8,7 +8,8 @@ documents reach is a repeat.
 
 Before anything is shuffled, a batch of documents settles its own repeats, so it
 sends each prefix once, however many of its documents hold it. Answers come back
-as one bit per prefix sent. Prefixes are compared by a 64-bit hash.
+as one bit per prefix sent, to parts of the documents that are as many as the
+groups. Prefixes are compared by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -65,61 +66,76 @@ def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
+def rows_by(key: np.ndarray, ids: np.ndarray, counts: np.ndarray, values: list[bytes]) -> Iterator[tuple]:
+    """One row per key: the key, and the ids, counts and values that have it, each as one binary."""
+    order = np.argsort(key, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(key[order])) + 1) if len(key) else []:
+        yield (int(key[part[0]]), ids[part].astype(np.int64).tobytes(), counts[part].astype(np.uint32).tobytes(),
+               b"".join([values[i] for i in part.tolist()]))
+
+
 def repeated_prefixes(docs: DataFrame, width: int, n_groups: int) -> DataFrame:
-    """Columns doc_id, prefix_group and bits.
+    """Bits that tell which prefixes of the documents are repeats, by part of the documents.
 
-    A document's distinct prefixes are sorted. In group -1, bits mark those that
-    its batch settled as repeats. The others were sent to their groups, and the
-    bits of a group mark the repeats among those sent to it.
+    Columns part (doc_id modulo `n_groups`), prefix_group, and for the documents
+    in it owners, counts and bits. A document's distinct prefixes are sorted. In
+    group -1, bits mark those that its batch settled as repeats. The others were
+    sent to their groups, and the bits of a group mark the repeats among them.
     """
+    names = ["prefix_group", "settled", "owners", "counts", "prefixes"]
+    kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 1)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             found = [np.unique(window_hashes((t or "").encode().split(), width)) for t in batch.column(1).to_pylist()]
-            sizes = np.array([*map(len, found)], np.int64)
-            prefixes, rows = np.concatenate(found), np.repeat(np.arange(len(ids)), sizes)
+            prefixes, sizes = np.concatenate(found), np.array([*map(len, found)], np.int64)
+            rows, ends = np.repeat(np.arange(len(ids)), sizes), np.cumsum(sizes)
             settled = held_earlier(prefixes, ids[rows])
-            group, owners, counts, values = [], [], [], []
-            ends = np.cumsum(sizes)
-            for i in np.flatnonzero(np.add.reduceat(np.r_[settled, False], ends - sizes) * (sizes > 0)).tolist():
-                group.append(int(ids[i] % n_groups))
-                owners.append(ids[i : i + 1].tobytes())
-                counts.append(None)
-                values.append(packed(settled[ends[i] - sizes[i] : ends[i]]))
+            done = np.unique(rows[settled])
+            bits = [packed(settled[ends[i] - sizes[i] : ends[i]]) for i in done.tolist()]
+            out = [(g, True, *x) for g, *x in rows_by(ids[done] % n_groups, ids[done], sizes[done], bits)]
             prefixes, rows = prefixes[~settled], rows[~settled]
             groups = group_of(prefixes, n_groups)
             order = np.argsort(groups, kind="stable")
             prefixes, rows, groups = prefixes[order], rows[order], groups[order]
             for part in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(groups)) + 1) if len(groups) else []:
                 senders, n = np.unique(rows[part], return_counts=True)
-                group.append(int(groups[part[0]]))
-                owners.append(ids[senders].astype(np.int64).tobytes())
-                counts.append(n.astype(np.uint32).tobytes())
-                values.append(prefixes[part].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.array(owners, pa.binary()),
-                                              pa.array(counts, pa.binary()), pa.array(values, pa.binary())],
-                                             ["prefix_group", "owners", "counts", "prefixes"])
+                out.append((int(groups[part[0]]), False, ids[senders].astype(np.int64).tobytes(),
+                            n.astype(np.uint32).tobytes(), prefixes[part].tobytes()))
+            columns = zip(*out, strict=True) if out else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     def settle(table: pa.Table) -> pa.Table:
-        columns = [table.column(c).to_pylist() for c in ("owners", "counts", "prefixes")]
-        done = [(o, v) for o, c, v in zip(*columns, strict=True) if c is None]
-        sent = [x for x in zip(*columns, strict=True) if x[1] is not None]
-        doc_ids, groups, bits = [int(np.frombuffer(o, np.int64)[0]) for o, _ in done], [-1] * len(done), [v for _, v in done]
-        if sent:
+        rows = [*zip(*(table.column(c).to_pylist() for c in names), strict=True)]
+        out = [(g, -1, *x) for g, settled, *x in rows if settled]
+        if sent := [x for _, settled, *x in rows if not settled]:
             ids, counts, prefixes = (np.frombuffer(b"".join(x), kind) for x, kind in
                                      zip(zip(*sent, strict=True), (np.int64, np.uint32, np.uint64), strict=True))
             found = held_earlier(prefixes, np.repeat(ids, counts))
             ends = np.cumsum(counts.astype(np.int64))
-            for i in np.flatnonzero(np.add.reduceat(found.astype(np.int64), ends - counts)).tolist():
-                doc_ids.append(int(ids[i]))
-                groups.append(table.column("prefix_group")[0].as_py())
-                bits.append(packed(found[ends[i] - counts[i] : ends[i]]))
-        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "prefix_group": pa.array(groups, pa.int32()),
-                         "bits": pa.array(bits, pa.binary())})
+            some = np.flatnonzero(np.add.reduceat(found.astype(np.int64), ends - counts))
+            bits = [packed(found[ends[i] - counts[i] : ends[i]]) for i in some.tolist()]
+            out += [(part, rows[0][0], *x) for part, *x in rows_by(ids[some] % n_groups, ids[some], counts[some], bits)]
+        columns = zip(*out, strict=True) if out else [[]] * 5
+        return pa.table([pa.array(c, k) for c, k in zip(columns, [pa.int32(), *kinds[:1], *kinds[2:]], strict=True)],
+                        names=["part", "prefix_group", "owners", "counts", "bits"])
 
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        send, "prefix_group int, owners binary, counts binary, prefixes binary")
-    return sent.groupBy("prefix_group").applyInArrow(settle, "doc_id long, prefix_group int, bits binary")
+        send, "prefix_group int, settled boolean, owners binary, counts binary, prefixes binary")
+    return sent.groupBy("prefix_group").applyInArrow(
+        settle, "part int, prefix_group int, owners binary, counts binary, bits binary")
+
+
+def marks_by_document(marks: pa.Table) -> dict[int, dict[int, bytes]]:
+    """The rows of `repeated_prefixes` as bits by document and group."""
+    found: dict[int, dict[int, bytes]] = {}
+    for group, owners, counts, bits in zip(*(marks.column(c).to_pylist() for c in (
+            "prefix_group", "owners", "counts", "bits")), strict=True):
+        ends = np.cumsum((np.frombuffer(counts, np.uint32).astype(np.int64) + 7) // 8).tolist()
+        for doc_id, a, b in zip(np.frombuffer(owners, np.int64).tolist(), [0, *ends], ends, strict=False):
+            found.setdefault(doc_id, {})[group] = bits[a:b]
+    return found
 
 
 def covered_words(words: list[bytes], width: int, n_groups: int, marks: dict[int, bytes]) -> np.ndarray:
@@ -153,31 +169,31 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     with_id = docs.where("doc_id is not null")
     if with_id.select("doc_id").distinct().count() < size["n"]:
         with_id = with_id.dropDuplicates(["doc_id"])
-    marks = (repeated_prefixes(with_id, width, n_groups).groupBy(F.col("doc_id").alias("marked_id"))
-             .agg(F.collect_list(F.struct("prefix_group", "bits")).alias("repeat_marks")))
-    columns, text = docs.columns, docs.columns.index("text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = batch.column(text).to_pylist(), []
-            for i, marks_of in enumerate(batch.column(len(columns)).to_pylist()):
-                removed.append(0)
-                if marks_of:
-                    parts = BLANKS.split(texts[i].encode())
-                    lead = parts[0] == b""
-                    words, blanks = (parts[2::2], parts[3::2]) if lead else (parts[::2], parts[1::2])
-                    if words[-1] == b"":
-                        words.pop()
-                    gone = covered_words(words, width, n_groups, {m["prefix_group"]: m["bits"] for m in marks_of})
-                    removed[-1] = int(gone.sum())
-                    blanks = [*blanks, b""][: len(words)]
-                    texts[i] = b"".join([*parts[: 2 * lead], *(w + s for w, s, g in zip(words, blanks, gone, strict=True)
-                                                              if not g)]).decode()
-            arrays = [pa.array(texts, pa.string()) if k == text else c for k, c in enumerate(batch.columns[: len(columns)])]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(removed, pa.int64())], [*columns, "n_removed"])
-
-    joined = with_id.join(marks, with_id["doc_id"] == marks["marked_id"], "left").select(
-        *[with_id[c] for c in columns], "repeat_marks")
+    marks = repeated_prefixes(with_id, width, n_groups)
+    columns = docs.columns
+
+    def rest(text: str, marks_of: dict[int, bytes]) -> tuple[str, int]:
+        """The text that is left, and how many words went."""
+        parts = BLANKS.split(text.encode())
+        lead = parts[0] == b""
+        words, blanks = (parts[2::2], parts[3::2]) if lead else (parts[::2], parts[1::2])
+        if words[-1] == b"":
+            words.pop()
+        gone = covered_words(words, width, n_groups, marks_of)
+        kept = [w + s for w, s, g in zip(words, [*blanks, b""], gone, strict=False) if not g]
+        return b"".join([*parts[: 2 * lead], *kept]).decode(), int(gone.sum())
+
+    def cut(given: pa.Table, marks: pa.Table) -> pa.Table:
+        found, given = marks_by_document(marks), given.select(range(1, len(columns) + 1)).rename_columns(columns)
+        texts, removed = given.column("text").to_pylist(), [0] * len(given)
+        for i, doc_id in enumerate(given.column("doc_id").to_pylist()):
+            if doc_id in found:
+                texts[i], removed[i] = rest(texts[i], found[doc_id])
+        at = columns.index("text")
+        return given.set_column(at, "text", pa.array(texts, pa.string())).append_column("n_removed", pa.array(removed, pa.int64()))
+
+    part = F.pmod(F.col("doc_id").cast("long"), F.lit(n_groups)).cast("int")
+    parts = with_id.select(part.alias("document_part"), *[F.col(f"`{c}`") for c in columns]).groupBy("document_part")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(cut, f"{schema}, n_removed long").unionByName(
+    return parts.cogroup(marks.groupBy("part")).applyInArrow(cut, f"{schema}, n_removed long").unionByName(
         docs.where("doc_id is null").withColumn("n_removed", F.lit(0).cast("long")))
