@@ -81,7 +81,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     wrapped = F.coalesce(F.lead("doc_id").over(everything), F.first("doc_id").over(everything))
     follows = heads.select("id_range", wrapped.alias("head_id"))
     values = [F.col(c).alias(f"head_{c}") for c in columns]
-    head_rows = (docs.join(F.broadcast(heads.select("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    head_rows = (docs.join(F.broadcast(heads), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .select(F.col("doc_id").alias("head_id"), *values))
     first_below = follows.join(head_rows, "head_id", "left").drop("head_id")
     within = Window.partitionBy("id_range").orderBy(F.desc_nulls_last("doc_id"))
