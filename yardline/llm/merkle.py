@@ -24,8 +24,9 @@ def fingerprint(text: Column) -> Column:
     A null text counts as empty.
     """
     def node(children: Column, separator: str) -> Column:
-        return F.struct(F.xxhash64(F.transform(children, lambda c: c["hash"])).alias("hash"),
-                        F.array_join(F.transform(children, lambda c: c["leaves"]), separator).alias("leaves"))
+        return let(children, lambda found: F.struct(
+            F.xxhash64(F.transform(found, lambda c: c["hash"])).alias("hash"),
+            F.array_join(F.transform(found, lambda c: c["leaves"]), separator).alias("leaves")))
 
     def sentence(part: Column) -> Column:
         return let(F.xxhash64(part), lambda h: F.struct(h.alias("hash"), F.right(
