@@ -108,12 +108,16 @@ def _cpoe(spark: SparkSession, data_dir: str):
     return s, fit
 
 
-def completion_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completion probability per pass attempt from a logistic fit, and completion over expected."""
+def _scored_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     s, fit = _cpoe(spark, data_dir)
     out = s.withColumn("completion_prob", fit.mean())
     return out.select("play_key", "passer", "season", "completion_prob",
-                      (F.col("completed") - F.col("completion_prob")).alias("cpoe"))
+                      (F.col("completed") - F.col("completion_prob")).alias("cpoe"), "offense")
+
+
+def completion_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion probability per pass attempt from a logistic fit, and completion over expected."""
+    return _scored_passes(spark, data_dir).drop("offense")
 
 
 def cpoe_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +128,8 @@ def cpoe_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpoe_leaderboard(spark: SparkSession, data_dir: str, min_n: int = 200, n: int = 10) -> DataFrame:
     """Top passers per season by mean CPOE with at least ``min_n`` attempts."""
-    c = completion_over_expected(spark, data_dir)
-    feed = Warehouse(spark, data_dir).plays_feed.select("play_key", "offense")
-    j = c.join(feed, "play_key").filter(F.col("passer").isNotNull())
-    agg = (j.groupBy("season", "passer", F.col("offense").alias("team"))
+    c = _scored_passes(spark, data_dir).filter(F.col("passer").isNotNull())
+    agg = (c.groupBy("season", "passer", F.col("offense").alias("team"))
            .agg(F.count(F.lit(1)).alias("attempts"), F.avg("cpoe").alias("mean_cpoe"))
            .filter(F.col("attempts") >= min_n))
     top = ranking.top_n_per_group(agg, ["season"], [F.col("mean_cpoe").desc(), F.col("passer"), F.col("team")], n)

@@ -138,8 +138,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     then run the warehouse tests (stopping on failure). Returns one row per
     written table with its layer and size."""
     wh = Warehouse(spark, data_dir)
-    built = {name: (layer, df if layer == "bronze" else publish_table(df, name))
-             for name, (layer, df) in _layers(wh).items()}
+    layers = _layers(wh) | {"clean_plays": ("silver", conform.clean_plays(wh.plays)),
+                            "team_history": ("silver", dimensions.team_history(wh.team_seasons))}
+    built = {name: (layer, df if layer == "bronze" else publish_table(df, name)) for name, (layer, df) in layers.items()}
     built["mart_team_efficiency"] = ("gold", wjobs.mart_team_efficiency(spark, data_dir))
     quality.raise_on_failure(warehouse_tests({k: v[1] for k, v in built.items()}))
     return quality.layer_counts(spark, built).filter(F.col("level") == "table").drop("level", "tables")
