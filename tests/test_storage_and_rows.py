@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from yardline.operators import conform, facts
-from yardline.plans import evaluation, modeling, reports, sources_jobs
+from yardline.plans import evaluation, modeling, quality_jobs, reports, sources_jobs
 from yardline.sources import landing, pages, sinks
 
 
@@ -94,3 +94,21 @@ def test_rusher_seasons_are_pooled_towards_one_mean(spark, sf001):
     for (rusher, season), r in rows.items():
         before = rows.get((rusher, season - 1))
         assert r["previous_shrunk_ryoe"] == (before["shrunk_ryoe"] if before else None)
+
+
+def test_the_warehouse_build_stores_keyed_plays_and_team_history(spark, sf001):
+    sizes = {r["table_name"]: r["rows"] for r in quality_jobs.build_warehouse(spark, sf001).collect()}
+    plays, history = (sinks.read_published(spark, t) for t in ("clean_plays", "team_history"))
+    assert plays.select("play_key").distinct().count() == sizes["clean_plays"] == sizes["fct_play"]
+    assert history.count() == sizes["team_history"] > 0
+
+
+def test_passers_are_ranked_by_the_mean_of_their_scored_passes(spark, sf001):
+    passes = defaultdict(list)
+    for r in modeling.completion_over_expected(spark, sf001).where("passer is not null").collect():
+        passes[r["season"], r["passer"]].append(r["cpoe"])
+    ranked = modeling.cpoe_leaderboard(spark, sf001, min_n=2, n=1000).collect()
+    whole = [r for r in ranked if r["attempts"] == len(passes[r["season"], r["passer"]])]
+    assert whole
+    for r in whole:
+        assert math.isclose(r["mean_cpoe"], sum(passes[r["season"], r["passer"]]) / r["attempts"], abs_tol=1e-9)
