@@ -146,7 +146,8 @@ def fit_glm(df: DataFrame, y: str, features: Sequence[str] | Mapping[str, Column
     theta=None estimates it by alternating IRLS and Newton steps, capped at 1e6).
     With ``group``, one independent fit per group value runs in the same passes
     and a dict of fits is returned. ``on_separation`` = 'error' raises on fitted
-    probabilities of 0 or 1, 'warn' logs and returns the last iterate.
+    probabilities of 0 or 1, 'warn' logs and returns the last iterate. With
+    ``cache`` the rows are stored first; leave it off where they are already.
     """
     if family not in FAMILIES:
         raise ValueError(f"family must be one of {FAMILIES}")
@@ -154,7 +155,10 @@ def fit_glm(df: DataFrame, y: str, features: Sequence[str] | Mapping[str, Column
     p = design.p
     yc = F.col(y).cast("double")
     from yardline.sources.storage import materialize
-    data = materialize(df) if cache else df
+    if cache:  # each pass reads the rows again: store only what it needs
+        named = [] if isinstance(features, Mapping) else [*([group] if group else []), y, *features]
+        df = materialize(df.select(*dict.fromkeys(named)) if named else df)
+    data = df
     base = data.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect() \
         if group else data.agg(F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy")).collect()
     stats = {(r[group] if group else None): (int(r["n"]), float(r["sy"] or 0.0)) for r in base}

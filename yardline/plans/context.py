@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yardline.operators import aggregates, conform, dimensions, facts, features
 from yardline.sources.feeds import read_feed
+from yardline.sources.storage import materialize
 
 
 class Warehouse:
@@ -97,9 +98,14 @@ class Warehouse:
     def season_efficiency(self, min_games: int = 8) -> DataFrame:
         return aggregates.season_efficiency(self.member_sides, min_games)
 
+    @cached_property
+    def season_form(self) -> DataFrame:
+        """Efficiency of every team-season, stored: priors look it up for both teams of a game."""
+        return materialize(self.season_efficiency(0))
+
     @cached_property
     def priors(self) -> DataFrame:
-        return features.prior_season_features(self.games, self.ratings, self.season_efficiency(0))
+        return features.prior_season_features(self.games, self.ratings, self.season_form)
 
     @cached_property
     def plays_feed(self) -> DataFrame:

@@ -31,13 +31,10 @@ def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model against the training base rate, the market and the preseason model."""
-    wh = Warehouse(spark, data_dir)
-    feed = wh.game_feed
-    test_season = wh.latest(feed)
-    base = feed.filter(F.col("season") < test_season).agg(F.avg(F.col(Y).cast("double"))).first()[0]
-    h = _holdout(spark, data_dir)
+    h, train = modeling.scored_holdout(spark, data_dir)
+    base = train.agg(F.avg(F.col(Y).cast("double"))).first()[0]
     pre = modeling.preseason_model(spark, data_dir).select("game_id", "preseason_prob")
-    rows = h.join(pre, "game_id", "left")
+    rows = h.join(pre, "game_id", "left").persist()
     return evaluate.baseline_comparison(rows, Y, {
         "model": F.col(P), "naive": F.lit(base).cast("double"), "market": F.col(Q),
         "preseason": F.col("preseason_prob")})
@@ -198,7 +195,7 @@ def union_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preseason_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = modeling.preseason_fit(spark, data_dir)
+    fit = modeling.preseason_fit(Warehouse(spark, data_dir))
     return modeling._coef_df(spark, fit.coefficient_rows("preseason"), "odds_ratio")
 
 

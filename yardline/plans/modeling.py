@@ -310,8 +310,17 @@ def _holdout(spark: SparkSession, data_dir: str):
     feed = materialize(wh.game_feed)
     test_season = wh.latest(feed)
     train = feed.filter(F.col("season") < test_season)
-    fit = glm.fit_glm(train, "home_won", WIN_FEATURES, "binomial", on_separation="warn")
-    return wh, feed, train, test_season, fit
+    fit = glm.fit_glm(train, "home_won", WIN_FEATURES, "binomial", on_separation="warn", cache=False)
+    return feed, train, test_season, fit
+
+
+def scored_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Forecasts of the latest season's games, and the earlier games that the model learnt from."""
+    feed, train, test_season, fit = _holdout(spark, data_dir)
+    publish_table(_coef_df(spark, fit.coefficient_rows("win_prob"), "odds_ratio"), "win_model_coefficients")
+    test = feed.filter(F.col("season") == test_season)
+    return test.select("game_id", "season", "week", "home_won", fit.mean().alias("home_win_prob"),
+                       normal_cdf(-F.col("home_spread_consensus") / MARKET_SD).alias("market_win_prob")), train
 
 
 def win_probability_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,16 +328,12 @@ def win_probability_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The coefficient table of the fit is written alongside.
     """
-    _, feed, _, test_season, fit = _holdout(spark, data_dir)
-    publish_table(_coef_df(spark, fit.coefficient_rows("win_prob"), "odds_ratio"), "win_model_coefficients")
-    test = feed.filter(F.col("season") == test_season)
-    return test.select("game_id", "season", "week", "home_won", fit.mean().alias("home_win_prob"),
-                       normal_cdf(-F.col("home_spread_consensus") / MARKET_SD).alias("market_win_prob"))
+    return scored_holdout(spark, data_dir)[0]
 
 
 def win_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the holdout win model with odds ratios."""
-    _, _, _, _, fit = _holdout(spark, data_dir)
+    *_, fit = _holdout(spark, data_dir)
     return _coef_df(spark, fit.coefficient_rows("win_prob"), "odds_ratio")
 
 
@@ -359,7 +364,8 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str, warmup: int = 2
     if not keep:
         return spark.createDataFrame([], "game_id bigint, fold_week int, home_won int, home_win_prob double")
     train = train.filter(F.col("fold_week").isin(keep))
-    fits = glm.fit_glm(train, "home_won", WIN_FEATURES, "binomial", group="fold_week", on_separation="warn")
+    fits = glm.fit_glm(train, "home_won", WIN_FEATURES, "binomial", group="fold_week", on_separation="warn",
+                       cache=False)
     test = hist.filter((F.col("season") == last) & F.col("week").isin(keep))
     parts = []
     for k, fit in fits.items():
@@ -371,12 +377,11 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str, warmup: int = 2
     return out
 
 
-def _preseason(spark: SparkSession, data_dir: str):
-    wh = Warehouse(spark, data_dir)
+def _preseason(wh: Warehouse):
     pri = materialize(wh.priors)
     test_season = wh.latest(pri)
     fit = glm.fit_glm(pri.filter(F.col("season") < test_season), "home_won", PRIOR_FEATURES, "binomial",
-                      on_separation="warn")
+                      on_separation="warn", cache=False)
     return pri, test_season, fit
 
 
@@ -385,11 +390,11 @@ def preseason_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The four-term coefficient table is written alongside.
     """
-    pri, test_season, fit = _preseason(spark, data_dir)
+    pri, test_season, fit = _preseason(Warehouse(spark, data_dir))
     publish_table(_coef_df(spark, fit.coefficient_rows("preseason"), "odds_ratio"), "preseason_coefficients")
     return pri.filter(F.col("season") == test_season).select(
         "game_id", "season", "home_won", fit.mean().alias("preseason_prob"))
 
 
-def preseason_fit(spark: SparkSession, data_dir: str):
-    return _preseason(spark, data_dir)[2]
+def preseason_fit(wh: Warehouse) -> glm.GLMFit:
+    return _preseason(wh)[2]

@@ -20,7 +20,7 @@ PLACEHOLDER_TEAM = "TBD"
 def _team_priors(wh: Warehouse) -> DataFrame:
     """Per team name and season: rating, mean net EPA and win rate, shifted to
     the following season so they can be looked up as priors."""
-    se = wh.season_efficiency(0).select("team", "season", "net_epa", "win_pct")
+    se = wh.season_form.select("team", "season", "net_epa", "win_pct")
     r = wh.ratings.select("team", "season", "sp_rating")
     pri = r.join(se, ["team", "season"])
     return pri.select("team", (F.col("season") + 1).alias("season"), "sp_rating", "net_epa", "win_pct")
@@ -33,7 +33,7 @@ def schedule_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The home intercept applies at neutral sites too.
     """
     wh = Warehouse(spark, data_dir)
-    fit = modeling.preseason_fit(spark, data_dir)
+    fit = modeling.preseason_fit(wh)
     b = dict(zip(fit.design.terms, fit.beta))
     games = latest_schedule(wh.feed("schedule_payloads")).filter(
         (F.col("home_team") != PLACEHOLDER_TEAM) & (F.col("away_team") != PLACEHOLDER_TEAM))
@@ -69,10 +69,12 @@ def projected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = sides.groupBy("team", "forecast_season").agg(
         F.count(F.lit(1)).alias("games"), F.sum("p").alias("projected_wins"), F.avg("p").alias("avg_win_prob"))
     agg = agg.withColumn("projected_losses", F.col("games") - F.col("projected_wins"))
-    ranked = ranking.number_rows(agg, ["forecast_season"], [F.col("projected_wins").desc(), F.col("team")],
-                                 "projected_rank")
-    out = ranked.select("team", "forecast_season", "games", "projected_wins", "projected_losses",
-                        "avg_win_prob", F.col("projected_rank").cast("int"))
+    # Place = teams with more wins, plus the place by name among those with as many.
+    counted = ranking.number_rows(cells.with_value_counts(agg, ["forecast_season"], "projected_wins"),
+                                  ["forecast_season", "projected_wins"], [F.col("team")], "place_in_tie")
+    rank = F.col("n_total") - F.col("n_below") - F.col("n_equal") + F.col("place_in_tie")
+    out = counted.select("team", "forecast_season", "games", "projected_wins", "projected_losses",
+                         "avg_win_prob", rank.cast("int").alias("projected_rank"))
     return publish_table(out, "team_forecast")
 
 
