@@ -19,7 +19,8 @@ STRONG = [
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]{24,}", 0, 24),
 ]
-WEAK_KEY = "(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+# '=' may stand before a key, as in NAME=key; after it, it is the padding of something longer.
+WEAK_KEY = "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = "https?://[A-Za-z0-9.:_/-]+"
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 SCOPE = 200
