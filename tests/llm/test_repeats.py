@@ -106,10 +106,34 @@ def test_many_groups_and_small_batches(spark, copies, monkeypatch):
     assert {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs.repartition(40)).collect()} == expected
 
 
+def test_rows_that_share_an_id_are_all_kept(spark, monkeypatch):
+    """Each is cut by the documents with smaller ids only, however rows are dealt."""
+    monkeypatch.setattr(repeats, "BYTES_PER_GROUP", 2_000)
+    rng = random.Random(7)
+    # Made-up texts: passages that many rows hold, and ids that several texts and some equal rows have.
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    passages = [[word() for _ in range(20)] for _ in range(12)]
+    rows = [(rng.randrange(-3, 12), " ".join([*rng.choice(passages), word(), *rng.choice(passages)])) for _ in range(60)]
+    rows += rows[:15]
+    windows = lambda text: [tuple(text.split()[k:k + 13]) for k in range(len(text.split()) - 12)]
+    first = {}
+    for i, text in sorted(rows):
+        for w in windows(text):
+            first.setdefault(w, i)
+    expected = []
+    for i, text in rows:
+        gone = {j for k, w in enumerate(windows(text)) if first[w] < i for j in range(k, k + 13)}
+        expected.append((i, [w for j, w in enumerate(text.split()) if j not in gone], len(gone)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for n in (1, 9):
+        found = [(r["doc_id"], r["text"].split(), r["n_removed"]) for r in repeats.remove_repeats(docs.repartition(n)).collect()]
+        assert sorted(found) == sorted(expected)
+
+
 def test_odd_rows(odd_docs, no_docs):
     """Repeated rows, rows without an id, and other columns under any name."""
     found = jaccard.near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count() and all(r["component_id"] is not None for r in found if r["doc_id"] is not None)
     left = repeats.remove_repeats(odd_docs)
-    assert left.columns == [*odd_docs.columns, "n_removed"] and left.count() == odd_docs.dropDuplicates(["doc_id"]).count()
+    assert left.columns == [*odd_docs.columns, "n_removed"] and left.count() == odd_docs.count()
     assert jaccard.near_duplicates(no_docs).collect() == [] and repeats.remove_repeats(no_docs).collect() == []
