@@ -1,16 +1,16 @@
 """License scans by a positional index of rare words.
 
-The words of all templates are weighed by how few documents of the corpus hold
-them. The index posts each template under its two rarest words with their
-places in it. A file's occurrences of these words are looked up, both must agree
-on where the template would start, and only there are words compared: all of
-them for a phrase, a share of them and the mandatory key phrase for a template.
+Every wording has a key phrase that must stand in full: a phrase is its own, a
+template has one inside. The places of all words of key phrases are indexed for
+each file, and the one that the file itself holds least often proposes where the
+key phrase stands. Only around these places are words compared: a share of them
+is enough for a template. So nothing above that share is missed, and what is
+found in a file does not depend on the others.
 """
 
 from __future__ import annotations
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,18 +46,6 @@ def texts(values: list[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def document_frequencies(docs: DataFrame) -> dict[str, int]:
-    """How many documents hold each word of the phrases and templates (a table no longer than they are)."""
-    vocabulary = sorted({w for _, wording, *_ in [*PHRASES, *TEMPLATES] for w in wording.split()})
-    found = docs.select(F.explode(F.array_intersect(license_words(F.col("text")), texts(vocabulary))).alias("word"))
-    return {w: 0 for w in vocabulary} | {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
-
-
-def rarest(wording: list[str], frequencies: dict[str, int]) -> list[int]:
-    """Places of the two rarest words of a wording."""
-    return sorted(range(len(wording)), key=lambda i: (frequencies[wording[i]], -len(wording[i]), i))[:2]
-
-
 def scan(docs: DataFrame) -> DataFrame:
     """Columns doc_id, n_words, phrases and templates: arrays of (label, start in words, share of equal words).
 
@@ -65,27 +53,27 @@ def scan(docs: DataFrame) -> DataFrame:
     longer wording stands with enough equal words and its key phrase. A null or
     empty text has no words; repeated rows are scanned each.
     """
-    frequencies = document_frequencies(docs)
-    wordings = [(label, w.split(), key.split() if key else []) for label, w, key in
-                [*((a, b, "") for a, b in PHRASES), *TEMPLATES]]
-    anchors = [rarest(words, frequencies) for _, words, _ in wordings]
-    indexed = sorted({words[i] for (_, words, _), places in zip(wordings, anchors, strict=True) for i in places})
-
-    def starts(hits: Column, words: list[str], places: list[int]) -> Column:
-        def posted(place: int) -> Column:
-            return F.transform(F.filter(hits, lambda h: h["word"] == words[place]), lambda h: h["at"] - place)
-
-        return F.filter(reduce(F.array_intersect, map(posted, places)), lambda s: s >= 0)
-
-    def places_of(found: Column, label: str, words: list[str], key: list[str], places: list[int]) -> Column:
-        here = lambda s: F.slice(found["words"], s + 1, len(words))
-        share = lambda part: F.aggregate(F.zip_with(part, texts(words), lambda a, b: F.when(a == b, 1).otherwise(0)),
-                                         F.lit(0), lambda n, x: n + x) / F.lit(float(len(words)))
-        within = lambda part: F.contains(F.concat(F.lit(" "), F.array_join(part, " "), F.lit(" ")), F.lit(f" {' '.join(key)} "))
-        checked = F.transform(starts(found["hits"], words, places), lambda s: let(here(s), lambda part: F.struct(
-            F.lit(label).alias("label"), s.alias("start"),
-            (F.when(within(part), share(part)).otherwise(0.0) if key else F.when(part == texts(words), 1.0).otherwise(0.0)
-             ).alias("share"))))
+    phrases = [(label, w.split(), w.split()) for label, w in PHRASES]
+    templates = [(label, w.split(), key.split()) for label, w, key in TEMPLATES]
+    indexed = sorted({w for _, _, key in [*phrases, *templates] for w in key})
+
+    def key_places(found: Column, key: list[str]) -> Column:
+        """Where the key phrase stands, proposed by its word with the fewest places in the file."""
+        def posted(i: int) -> Column:
+            at = F.filter(found["hits"], lambda h: (h["word"] == key[i]) & (h["at"] >= i))
+            return let(F.transform(at, lambda h: h["at"] - i), lambda s: F.struct(F.size(s).alias("n"), s.alias("starts")))
+
+        rarest = F.array_min(F.array(*map(posted, range(len(key)))))["starts"]
+        return F.filter(rarest, lambda s: F.slice(found["words"], s + 1, len(key)) == texts(key))
+
+    def places_of(found: Column, label: str, words: list[str], key: list[str]) -> Column:
+        """Every place where enough words are equal and the key phrase is among them."""
+        share = lambda s: F.aggregate(
+            F.zip_with(F.slice(found["words"], s + 1, len(words)), texts(words), lambda a, b: F.when(a == b, 1).otherwise(0)),
+            F.lit(0), lambda n, x: n + x) / F.lit(float(len(words)))
+        around = F.transform(key_places(found, key), lambda s: F.sequence(F.greatest(s - (len(words) - len(key)), F.lit(0)), s))
+        checked = F.transform(F.array_distinct(F.flatten(around)), lambda s: F.struct(
+            F.lit(label).alias("label"), s.alias("start"), share(s).alias("share")))
         return F.filter(checked, lambda c: c["share"] >= LEAST_SHARE)
 
     words = license_words(F.col("text"))
@@ -94,6 +82,6 @@ def scan(docs: DataFrame) -> DataFrame:
     located = let(words, lambda w: let(F.struct(w.alias("words"), hits(w).alias("hits")), lambda found: F.struct(
         F.size(w).cast("long").alias("n_words"),
         *[F.when(F.size(found["hits"]) < 2, F.array().cast("array<struct<label:string,start:int,share:double>>")).otherwise(
-            F.concat(*[places_of(found, *x, a) for x, a in zip(wordings, anchors, strict=True) if bool(x[2]) == full]))
-          .alias(name) for name, full in (("phrases", False), ("templates", True))])))
+            F.concat(*[places_of(found, *x) for x in wordings])).alias(name)
+          for name, wordings in (("phrases", phrases), ("templates", templates))])))
     return docs.select("doc_id", located.alias("found")).select("doc_id", "found.*")
