@@ -63,6 +63,23 @@ def test_changed_branches(spark):
     assert rows.select(merkle.changed_sections(F.col("a"), F.col("a"))).first()[0] == []
 
 
+def test_long_texts_without_sentence_ends_keep_common_leaves(spark):
+    rng = np.random.default_rng(4)
+    # Made-up texts: words, letters without blanks, a script without blanks, characters beyond 16 bits, one character.
+    texts = [" ".join(map(str, rng.integers(100, 9999, 4000))), "".join(rng.choice([*"abcdefgh"], 18_000)),
+             "".join(map(chr, rng.integers(0x4E00, 0x9000, 3000))), "".join(map(chr, rng.integers(0x1F600, 0x1F640, 3000))),
+             "x" * 5000]
+    rows = [(i, t, t[: len(t) // 2] + "Y" * 7 + t[len(t) // 2:], t[: len(t) // 2] + "Z" * (len(t) // 2)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, inserted string, replaced string")
+    parts = docs.select("doc_id", "text", merkle.pieces(F.col("text")).alias("parts")).collect()
+    assert all("".join(r["parts"]) == r["text"] and max(map(len, r["parts"])) <= merkle.LEAF_CHARS for r in parts)
+    assert all(len(r["parts"]) < len(r["text"]) / merkle.LEAST_CHARS for r in parts)
+    prints = docs.select("doc_id", *[merkle.fingerprint(F.col(c)).alias(c) for c in ("text", "inserted", "replaced")])
+    for r in prints.select("doc_id", merkle.likeness(F.col("text"), F.col("inserted")).alias("inserted"),
+                           merkle.likeness(F.col("text"), F.col("replaced")).alias("replaced")).collect():
+        assert r["inserted"] > (0.9 if r["doc_id"] < 4 else 0.3) and r["replaced"] > 0.3
+
+
 def test_trees_learn_and_move_rows_like_a_plain_walk():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 4))

@@ -1,11 +1,15 @@
 """Document fingerprints as Merkle trees.
 
 A text is a list of sections (ended by an empty line) of paragraphs (ended by a
-line break) of sentences. Sentences are hashed, and each inner node hashes its
-children, up to the root. Equal roots mean equal texts, and where two trees
+line break) of sentences. Sentences are hashed, long ones in pieces, and each
+inner node hashes its children, up to the root. Equal roots mean equal texts, and where two trees
 differ, only branches with different hashes need a look. The fingerprint is
-written as the root and the hashes of the sentences, grouped by paragraph and
-section, from which all inner nodes follow.
+written as the root and the hashes of the sentences and pieces, grouped by
+paragraph and section.
+
+Where a long sentence is cut depends on the few characters before the cut, so an
+edit changes the pieces around it and the others stay as they were, also in texts
+without punctuation or blanks.
 """
 
 from __future__ import annotations
@@ -16,10 +20,33 @@ from pyspark.sql import functions as F
 from yardline.llm.expressions import let
 
 SECTION_END, PARAGRAPH_END, SENTENCE_END = "(?<=\n\n)(?!\n)", "(?<=\n)(?!\n)", "(?<=[.!?|] )"
+# No leaf is longer than this. About one in CUT_ONE_IN places of a longer sentence is a cut, told by the
+# CUT_CHARS characters before it. A cut that follows another within LEAST_CHARS is none, as in runs of one character.
+LEAF_CHARS, CUT_ONE_IN, CUT_CHARS, LEAST_CHARS = 256, 64, 4, 16
+
+
+def pieces(sentence: Column) -> Column:
+    """The sentence, or its pieces if it is longer than a leaf."""
+    def cuts(chars: Column) -> Column:
+        """Places (from 0) where pieces start."""
+        chosen = F.filter(F.sequence(F.lit(CUT_CHARS), F.size(chars) - 1), lambda i: F.pmod(
+            F.xxhash64(*[F.get(chars, i - k) for k in range(CUT_CHARS, 0, -1)]), F.lit(CUT_ONE_IN)) == 0)
+        apart = let(chosen, lambda c: F.filter(F.transform(c, lambda x, i: F.when(
+            (i == 0) | (x - F.get(c, i - 1) >= LEAST_CHARS), x)), lambda x: x.isNotNull()))
+        # Where no cut is near, pieces of full length follow the last one.
+        return let(F.concat(F.array(F.lit(0)), apart, F.array(F.size(chars))), lambda c: F.flatten(F.transform(
+            F.slice(c, 1, F.size(c) - 1), lambda x, i: F.sequence(x, F.get(c, i + 1) - 1, F.lit(LEAF_CHARS)))))
+
+    def cut(chars: Column) -> Column:
+        # Characters are taken one by one: a slice would copy the whole sentence for every piece.
+        return let(cuts(chars), lambda starts: F.transform(starts, lambda a, i: F.array_join(F.transform(
+            F.sequence(a, F.coalesce(F.get(starts, i + 1), F.size(chars)) - 1), lambda k: F.get(chars, k)), "")))
+
+    return F.when(F.length(sentence) <= LEAF_CHARS, F.array(sentence)).otherwise(let(F.split(sentence, ""), cut))
 
 
 def fingerprint(text: Column) -> Column:
-    """Root (16 hex digits), a colon, and 8 hex digits per sentence; '/' parts sections, ' ' paragraphs, ',' sentences.
+    """Root (16 hex digits), a colon, and 8 hex digits per leaf; '/' parts sections, ' ' paragraphs, ',' leaves.
 
     A null text counts as empty.
     """
@@ -28,12 +55,12 @@ def fingerprint(text: Column) -> Column:
             F.xxhash64(F.transform(found, lambda c: c["hash"])).alias("hash"),
             F.array_join(F.transform(found, lambda c: c["leaves"]), separator).alias("leaves")))
 
-    def sentence(part: Column) -> Column:
+    def leaf(part: Column) -> Column:
         return let(F.xxhash64(part), lambda h: F.struct(h.alias("hash"), F.right(
             F.lpad(F.hex(h), 16, "0"), F.lit(8)).alias("leaves")))
 
     def paragraph(part: Column) -> Column:
-        return node(F.transform(F.split(part, SENTENCE_END), sentence), ",")
+        return node(F.transform(F.flatten(F.transform(F.split(part, SENTENCE_END), pieces)), leaf), ",")
 
     def section(part: Column) -> Column:
         return node(F.transform(F.split(part, PARAGRAPH_END), paragraph), " ")
@@ -43,12 +70,12 @@ def fingerprint(text: Column) -> Column:
 
 
 def leaves(print_: Column) -> Column:
-    """The distinct sentence hashes of a fingerprint."""
+    """The distinct leaf hashes of a fingerprint."""
     return F.array_distinct(F.split(F.substring(print_, 18, 2**31 - 1), "[/ ,]"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of sentences that two fingerprints have in common (twice the common over the sum), 1 for equal roots."""
+    """Share of leaves that two fingerprints have in common (twice the common over the sum), 1 for equal roots."""
     shared = let(F.struct(leaves(a).alias("a"), leaves(b).alias("b")), lambda s: (
         2.0 * F.size(F.array_intersect(s["a"], s["b"])) / (F.size(s["a"]) + F.size(s["b"]))))
     return F.when(F.substring(a, 1, 16) == F.substring(b, 1, 16), 1.0).otherwise(shared)
