@@ -1,8 +1,8 @@
-"""Facts: per-side efficiency, the team-game fact and the play fact."""
+"""Facts: per-side efficiency, the team-game fact, the play fact and the drive fact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.operators.conform import (
@@ -128,3 +128,33 @@ def play_fact(clean_full: DataFrame, games: DataFrame) -> DataFrame:
         flag("pass_attempt").alias("is_pass_attempt"), "is_garbage_time",
         F.coalesce(F.col("_in"), F.lit(False)).alias("game_in_dimension"),
     )
+
+
+# Last period of the parts of a game that a possession cannot outlast; overtime is the part after them.
+GAME_PARTS = (2, 4)
+DRIVE_COLUMNS = ("game_id", "game_play_number", "id_play", "pos_team", "period", "pos_score_diff_start",
+                 "yards_to_goal", "yards_gained", "EPA", "rush", "pass", "rush_td", "pass_td")
+
+
+def drive_fact(plays: DataFrame) -> DataFrame:
+    """One row per drive: a longest run of rushes and passes by one team within one part of a game.
+
+    ``plays`` are deduplicated plays with ``DRIVE_COLUMNS``; other rows neither
+    count nor break a drive. Plays are ordered by play number and id inside
+    their game, a few hundred rows, so each game is one small window. A drive
+    whose first place is shared by several plays starts at the largest
+    distance to the goal among them.
+    """
+    game = Window.partitionBy("game_id").orderBy("game_play_number", "id_play", "pos_team", "period")
+    part = sum((F.coalesce(F.col("period") > last, F.lit(False)).cast("int") for last in GAME_PARTS), F.lit(0))
+    run = F.struct("pos_team", part.alias("part"))
+    runs = (plays.filter(flag("rush") | flag("pass")).withColumn("_run", run)
+            .withColumn("_new", (~F.col("_run").eqNullSafe(F.lag("_run").over(game))).cast("int"))
+            .withColumn("drive_number", F.sum("_new").over(game.rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+    first = F.min(F.struct("game_play_number", "id_play", F.col("yards_to_goal").isNull(), -F.col("yards_to_goal")))
+    return runs.groupBy("game_id", "drive_number").agg(
+        F.first("pos_team").alias("offense"), F.min("period").alias("first_period"), first.alias("_first"),
+        F.count(F.lit(1)).alias("plays"), F.sum("yards_gained").alias("yards"), F.sum("EPA").alias("epa_total"),
+        F.bool_or(flag("rush_td") | flag("pass_td")).alias("touchdown")).select(
+        "game_id", "drive_number", "offense", "first_period", (-F.col("_first")["col4"]).alias("start_yards_to_goal"),
+        "plays", "yards", "epa_total", "touchdown")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.operators import aggregates, cells, features, ranking
+from yardline.operators import aggregates, cells, features, ranking, win_totals
 from yardline.plans import modeling
 from yardline.plans.context import Warehouse
 from yardline.plans.sources_jobs import recruiting_table
@@ -60,13 +60,23 @@ def _forecast_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.join(seasons, "game_id")
 
 
-def projected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected wins per team from game probabilities, ranked; written as a table."""
-    f = _forecast_with_season(spark, data_dir)
-    sides = f.select("forecast_season", F.inline(F.array(
+def _team_chances(forecast: DataFrame) -> DataFrame:
+    """Two rows per forecast game: each team with its chance to win."""
+    return forecast.select("forecast_season", "game_id", F.inline(F.array(
         F.struct(F.col("home_team").alias("team"), F.col("home_win_prob").alias("p")),
         F.struct(F.col("away_team").alias("team"), (1.0 - F.col("home_win_prob")).alias("p")))))
-    agg = sides.groupBy("team", "forecast_season").agg(
+
+
+def win_total_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact chance of every possible number of wins per team, and of that many or more."""
+    chances = _team_chances(_forecast_with_season(spark, data_dir))
+    totals = win_totals.distribution(chances, ["team", "forecast_season"], "p", "game_id")
+    return totals.select("team", "forecast_season", "wins", "probability", "at_least")
+
+
+def projected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected wins per team from game probabilities, ranked; written as a table."""
+    agg = _team_chances(_forecast_with_season(spark, data_dir)).groupBy("team", "forecast_season").agg(
         F.count(F.lit(1)).alias("games"), F.sum("p").alias("projected_wins"), F.avg("p").alias("avg_win_prob"))
     agg = agg.withColumn("projected_losses", F.col("games") - F.col("projected_wins"))
     # Place = teams with more wins, plus the place by name among those with as many.

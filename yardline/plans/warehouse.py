@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.functions.columns import normal_cdf
+from yardline.models import margins
 from yardline.operators import aggregates, conform, dimensions, facts, features, ranking
 from yardline.plans.context import Warehouse
 from yardline.sources.sinks import export_feed, publish_table
@@ -104,6 +105,17 @@ def fct_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.play_fact(wh.clean_keyed, wh.games)
 
 
+def fct_drive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drive fact: one row per possession, written as a table."""
+    plays = conform.clean_plays_light(Warehouse(spark, data_dir).plays, facts.DRIVE_COLUMNS)
+    return publish_table(facts.drive_fact(plays), "fct_drive")
+
+
+def margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponent-adjusted rating in points of every team and season, from game margins alone."""
+    return margins.margin_ratings(conform.team_game_sides(Warehouse(spark, data_dir).games))
+
+
 def entering_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form entering each member team-game from earlier games of the season."""
     return features.entering_form_view(features.entering_form(Warehouse(spark, data_dir).member_sides))
