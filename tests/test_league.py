@@ -1,18 +1,22 @@
-"""Ratings, win totals, drives and team names on small inputs with known answers, and by their laws."""
+"""Ratings, win totals, drives, team names and data tests on small inputs with known answers, and by their laws."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+import math
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import feed, game, play
+from tests.builders import T0, feed, game, play
 from yardline.models import margins
-from yardline.operators import conform, facts, win_totals
-from yardline.plans import reports, warehouse
+from yardline.operators import conform, facts, names, quality, quarantine, win_totals
+from yardline.plans import quality_jobs, reports, sources_jobs, warehouse
+from yardline.sources import sinks
 
 
 def ratings(spark, games):
@@ -100,3 +104,82 @@ def test_drives_break_at_halves_and_ignore_other_rows(spark):
 def test_plays_over_all_drives_are_the_plays_used(spark, sf001):
     used = spark.read.parquet(f"{sf001}/plays.parquet").where("game_id is not null and (rush = 1 or pass = 1)").distinct()
     assert warehouse.fct_drive(spark, sf001).agg(F.sum("plays")).first()[0] == used.count()
+
+
+def test_names_are_found_exactly_or_by_alias(spark):
+    schools = spark.createDataFrame([("Ash State", 1), ("Oak St.", 2), ("Oak State", 3), ("Elm", 4), ("Elm", 5), ("Fir", 6),
+                                     ("Fir", 6), ("Est.", 7), ("State Elm", 8)], "school string, team_id long")
+    expected = {"Ash State": (1, "exact"), "Ash St. ": (1, "alias"), "Oak St.": (2, "exact"), " Oak State": (None, "ambiguous"),
+                "Elm": (None, "ambiguous"), "\tFir\n": (6, "alias"), "fir": (None, "unknown"), "Est. ": (7, "alias"),
+                "St. Elm": (8, "alias"), "Ash Stx": (None, "unknown"), "": (None, "unknown")}
+    given = spark.createDataFrame([(n,) for n in expected], "name string")
+    found = {r["name"]: (r["team_id"], r["status"]) for r in names.resolve_names(given, schools).collect()}
+    assert found == expected
+    other = names.resolve_names(given, schools, {"Stx": "$1"}).collect()
+    assert {r["name"]: r["status"] for r in other}["Ash St. "] == "unknown"
+
+
+def test_every_name_of_the_feeds_has_one_row(spark, sf001):
+    rows = sources_jobs.resolve_team_names(spark, sf001).collect()
+    given = {("ratings", r["team"]) for r in spark.read.parquet(f"{sf001}/sp_ratings.parquet").collect()}
+    given |= {("player_stats", r["team"]) for r in spark.read.parquet(f"{sf001}/player_stats.parquet").collect()}
+    given |= {("recruiting", r["team"]) for r in sources_jobs.recruiting_ranks(spark, sf001).collect()}
+    assert sorted((r["source"], r["name"]) for r in rows) == sorted(given)
+    assert {r["status"] for r in rows} >= {"exact", "alias"}
+    assert all((r["team_id"] is None) == (r["status"] in ("ambiguous", "unknown")) for r in rows)
+
+
+def test_one_row_per_key_is_accepted_and_none_is_lost(spark):
+    """Made-up betting lines: repeated rows, revisions, a missing key and a game that nobody knows."""
+    line = lambda g, p, day, spread: dict(game_id=g, provider=p, feed_fetched_at=T0.replace(day=day), spread=spread)
+    rows = ([line(1, "x", 1, 3.0)] * 3 + [line(1, "x", 2, 4.0)] * 2 + [line(1, "X", 1, 3.0), line(1, None, 1, 3.0),
+            line(None, "x", 1, 3.0), line(7, "x", 1, 3.0), line(7, "x", 1, 3.0)])
+    found = quarantine.with_reason(feed(spark, "betting_lines", rows), ["game_id", "provider"],
+                                   parent_ids=spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long"))
+    assert found.groupBy("reason").count().collect() and found.count() == len(rows)
+    assert sorted((r["game_id"], r["provider"], r["spread"]) for r in found.where("reason = 'accepted'").collect()) == [
+        (1, "X", 3.0), (1, "x", 4.0)]
+    assert {r["reason"]: r["count"] for r in found.groupBy("reason").count().collect()} == {
+        "accepted": 2, "repeated_key": 4, "null_key": 2, "orphan": 2}
+
+
+def test_head_to_head_holds_every_pair_of_rated_teams(spark, sf001):
+    rated = [r for r in warehouse.conform_ratings(spark, sf001).collect()]
+    season = max(r["season"] for r in rated)
+    record = {r["team"]: r for r in warehouse.season_record(spark, sf001).collect() if r["season"] == season}
+    rating = {r["team"]: r["sp_rating"] for r in rated if r["season"] == season and r["team"] in record}
+    found = {(r["team_a"], r["team_b"]): r for r in reports.head_to_head(spark, sf001).collect()}
+    assert found.keys() == set(itertools.combinations(sorted(rating), 2)) and len(found) > 1
+    for (a, b), r in found.items():
+        gap = rating[a] - rating[b]
+        half = sum(record[t][c] for t in (a, b) for c in ("points_for_avg", "points_against_avg")) / 2
+        assert r["gap"] == pytest.approx(gap) and r["p_a"] == pytest.approx(0.5 * math.erfc(-gap / 13.5 / math.sqrt(2)))
+        assert r["pick_em"] == (abs(gap) < 1) and r["favourite"] == (a if gap >= 0 else b)
+        assert abs(r["total"] - half) <= 0.5 and abs(r["score_a"] - (r["total"] + gap) / 2) <= 0.5
+
+
+def test_stale_feeds_age_until_they_are_errors(spark, sf001):
+    newest = max(r["newest"] for r in quality_jobs.check_freshness(spark, sf001).collect())
+    for days, statuses in ((0, {"pass", "warn", "error"}), (40, {"warn", "error"}), (2000, {"error"})):
+        rows = quality_jobs.check_freshness(spark, sf001, newest + dt.timedelta(days=days)).collect()
+        assert {r["status"] for r in rows} <= statuses
+        assert all(r["age_days"] == (newest + dt.timedelta(days=days) - r["newest"]).days for r in rows)
+    assert {r["status"] for r in quality_jobs.check_freshness(spark, sf001).collect()} == {"error"}
+
+
+def test_a_failed_warehouse_test_stops_the_run_after_all_results_are_written(spark, sf001, tmp_path):
+    """One game gets a made-up score that no game can have."""
+    results = quality_jobs.run_data_tests(spark, sf001)
+    expected = results.select("scope", "check", "table_name", "column_name").collect()
+    assert len(set(expected)) == len(expected) and {r["scope"] for r in expected} == {"feed", "warehouse"}
+    assert results.where("scope = 'feed' and status = 'fail'").count()
+    for table in os.listdir(sf001):
+        os.symlink(f"{sf001}/{table}", f"{tmp_path}/{table}")
+    os.unlink(f"{tmp_path}/games.parquet")
+    games = spark.read.parquet(f"{sf001}/games.parquet")
+    one = games.where("completed and home_points + away_points > 0").agg(F.min("id")).first()[0]
+    games.withColumn("home_points", F.when(F.col("id") == one, 900).otherwise(F.col("home_points"))).write.parquet(
+        f"{tmp_path}/games.parquet")
+    with pytest.raises(quality.DataTestFailure, match="settled_games.total=1"):
+        quality_jobs.run_data_tests(spark, str(tmp_path))
+    assert sinks.read_published(spark, "data_test_results").count() == len(expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import os
 import tempfile
@@ -9,7 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import T0, feed, game
+from tests.builders import T0, feed, game, play
+from yardline.plans import sources_jobs
 from yardline.sources import feeds, landing, pages, schedule
 
 # A made-up ranking page for the test: a player table first, then the rank
@@ -53,6 +55,40 @@ def test_csv_by_name_aligns_layouts_and_keeps_long_ids(spark):
     assert rows == [(401520000000000001, 2023, "A", None), (401520000000000002, 2024, "B", None)]
 
 
+def test_csv_text_comes_back_unchanged(spark, tmp_path):
+    """Made-up names with quotes, commas, line breaks, outer blanks and accents; the files differ in columns and order."""
+    names = ['O"Neil, "J"', "two\nlines", "cr\r\nlf\rcr", "  blanks ", "É\\n", '"', "\\", "NULL", "#x", None, ""]
+    rows = [(i, n, 0.1 * i) for i, n in enumerate(names)]
+    for folder, season, columns in (("a", 2023, ["id_play", "pos_team", "EPA"]), ("b.gz", 2024, ["pos_team", "id_play"])):
+        with (gzip.open if folder.endswith("gz") else open)(f"{tmp_path}/{folder}", "wt", newline="", encoding="utf-8") as f:
+            out = csv.writer(f, lineterminator="\n")
+            out.writerow([*columns, "feed_season"])
+            for r in rows:
+                out.writerow([dict(zip(["id_play", "pos_team", "EPA"], r, strict=True))[c] for c in columns] + [season])
+    landed = sources_jobs.land_csv_plays(spark, [f"{tmp_path}/a", f"{tmp_path}/b.gz"])
+    assert landed.columns == [c.split()[0] for c in feeds.FEED_DDL["plays"].split(", ")]
+    found = sorted(map(tuple, landed.select("feed_season", "id_play", "pos_team", "EPA").collect()))
+    assert found == [(s, i, n or None, e if s == 2023 else None) for s in (2023, 2024) for i, n, e in rows]
+    with pytest.raises(ValueError, match="no input files"):
+        sources_jobs.land_csv_plays(spark, [])
+
+
+def test_a_later_delivery_replaces_the_games_it_holds(spark, tmp_path):
+    """Three made-up deliveries: the second corrects game 1, the third, of another season, repeats game 2."""
+    def delivery(season, pull, day, *plays):
+        return [play(g, n, "A", "B", EPA=e, feed_season=season, feed_pull_id=pull, feed_fetched_at=T0.replace(day=day))
+                for g, n, e in plays]
+
+    first = delivery(2023, "a", 1, (1, 1, 1.0), (1, 2, 1.0), (1, 2, 1.0), (2, 1, None))
+    second, third = delivery(2023, "b", 3, (1, 1, 0.25)), delivery(2024, "a", 2, (2, 1, 2.0), (3, 1, 4.0))
+    no_game = [play(1, 9, "A", "B", EPA=9.0) | {"game_id": None}]
+    expected = [(1, 2023, "b", 2, 1, 0.25), (2, 2024, "a", 2, 1, 2.0), (3, 2024, "a", 1, 1, 4.0)]
+    for run, steps in enumerate(([first, second, third, third, first], [third + second + first + no_game])):
+        for rows in steps:
+            found = sources_jobs.apply_play_deliveries(feed(spark, "plays", rows), f"{tmp_path}/{run}")
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_write_once_partitions_add_nothing_on_rerun(spark):
     g = feed(spark, "games", [game(1, 2023, 1, "A", "B", 1, 0), game(2, 2024, 1, "A", "B", 1, 0),
                               game(3, 2024, 2, "A", "B", 1, 0)])

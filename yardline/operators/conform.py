@@ -128,8 +128,12 @@ def clean_plays_full(plays: DataFrame) -> DataFrame:
 
 def clean_plays(plays: DataFrame) -> DataFrame:
     """The cleaned play table: key, situation, booleans and the garbage-time mark."""
-    c = clean_plays_full(plays)
-    return c.select(
+    return clean_plays_view(clean_plays_full(plays))
+
+
+def clean_plays_view(full: DataFrame) -> DataFrame:
+    """The columns of the cleaned play table, from deduplicated plays that have a key."""
+    return full.select(
         "play_key", "game_id", "game_play_number", F.col("year").alias("season"), "week",
         F.col("pos_team").alias("offense"), F.col("def_pos_team").alias("defense"),
         "period", "down", "distance", "yards_to_goal", "yards_gained",

@@ -38,6 +38,14 @@ def check_not_null(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     return _from_counts(df, "not_null", table, {c: F.count_if(F.col(c).isNull()) for c in cols})
 
 
+def check_key_filled(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+    """Rows where any column of a key is NULL."""
+    missing = F.lit(False)
+    for c in key:
+        missing = missing | F.col(c).isNull()
+    return _from_counts(df, "not_null", table, {",".join(key): F.count_if(missing)})
+
+
 def check_accepted_values(df: DataFrame, table: str, tests: dict[str, Sequence]) -> DataFrame:
     """Non-NULL rows outside a declared list; comparison is exact."""
     return _from_counts(df, "accepted_values", table, {
@@ -92,7 +100,7 @@ def check_freshness(df: DataFrame, table: str, as_of: datetime, col: str = "feed
                     warn: int = 30, error: int = 120) -> DataFrame:
     """Age in whole days of the newest load, graded pass, warn or error."""
     agg = df.agg(F.max(col).alias("newest"))
-    age = F.floor(F.timestamp_diff("SECOND", F.col("newest"), F.lit(as_of).cast("timestamp_ntz")) / 86400.0)
+    age = F.floor(F.timestamp_diff("SECOND", F.col("newest"), F.lit(as_of.isoformat()).cast("timestamp_ntz")) / 86400.0)
     out = agg.select(F.lit(table).alias("table_name"), "newest", age.cast("bigint").alias("age_days"))
     status = (F.when(F.col("age_days") > error, "error").when(F.col("age_days") > warn, "warn")
               .otherwise("pass"))
@@ -118,10 +126,15 @@ class DataTestFailure(RuntimeError):
     """Raised by the test job when any declared test fails."""
 
 
-def raise_on_failure(results: DataFrame) -> DataFrame:
-    """Stop the run if any result row is 'fail' or 'error'; otherwise return the results."""
+def raise_on_failure(results: DataFrame, scope: str | None = None) -> DataFrame:
+    """Write all results, then stop the run if any is 'fail' or 'error'; otherwise return them.
+
+    With ``scope`` only failures in that scope stop the run.
+    """
     stored = publish_table(results, "data_test_results")
     failed = stored.filter(F.col("status").isin("fail", "error"))
+    if scope is not None:
+        failed = failed.filter(F.col("scope") == scope)
     if n_failed := failed.count():
         r = failed.first()
         raise DataTestFailure(f"{n_failed} data tests failed, such as {r['check']}:{r['table_name']}.{r['column_name']}="

@@ -135,12 +135,13 @@ def pair_comparison(pairs: DataFrame, profile: DataFrame, metrics: dict[str, boo
     return j.select("team_a", "team_b", "metric", "value_a", "value_b", gap.alias("gap"), better.alias("better"))
 
 
-def matchup_pairs(sides: DataFrame) -> DataFrame:
-    """Distinct pairs of teams that met, ordered so that team_a < team_b by name.
+def all_pairs(teams: DataFrame) -> DataFrame:
+    """Every pair of different teams, with team_a before team_b by name.
 
-    Linear in the number of games: pairs come from real matchups, never from
-    pairing every team with every other.
+    The result grows with the square of the teams, so the teams are first
+    spread over all tasks: few rows would otherwise stay in one.
     """
-    return (sides.select(F.least("team", "opponent").alias("team_a"),
-                         F.greatest("team", "opponent").alias("team_b"))
-            .filter(F.col("team_a") != F.col("team_b")).distinct())
+    tasks = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a = teams.select(F.col("team").alias("team_a")).distinct().repartition(tasks, "team_a")
+    b = teams.select(F.col("team").alias("team_b")).distinct()
+    return a.join(b, F.col("team_a") < F.col("team_b"))

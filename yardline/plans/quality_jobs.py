@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.operators import conform, dimensions, facts, quality
-from yardline.plans import warehouse as wjobs
+from yardline.operators import aggregates, conform, dimensions, facts, features, quality, quarantine
 from yardline.plans.context import Warehouse
 from yardline.sources.feeds import SEASON_FEEDS
 from yardline.sources.sinks import export_feed, publish_table
-from yardline.sources.storage import new_output_dir
+from yardline.sources.storage import materialize, new_output_dir
 
 # Declared tests on the feeds.
 NOT_NULL = {"games": ["id", "season", "home_id", "away_id"],
@@ -71,24 +72,21 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 FRESHNESS_FEEDS = ("games", "plays", "betting_lines", "sp_ratings", "team_seasons", "calendar_weeks")
 
 
-def check_freshness(spark: SparkSession, data_dir: str, as_of=None, warn: int = 30, error: int = 120) -> DataFrame:
-    """Age in days of each feed's newest load at ``as_of``.
-
-    Without ``as_of`` the check is taken at the newest load time of any feed,
-    so the result depends only on the data.
-    """
+def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                    warn: int = 30, error: int = 120) -> DataFrame:
+    """Age in days of each feed's newest load at ``as_of`` (UTC; the time of the run by default)."""
     wh = Warehouse(spark, data_dir)
-    if as_of is None:
-        as_of = quality.union_all([wh.feed(t).select("feed_fetched_at") for t in FRESHNESS_FEEDS]).agg(
-            F.max("feed_fetched_at")).first()[0]
+    as_of = as_of or datetime.now(timezone.utc).replace(tzinfo=None)
     return quality.union_all([quality.check_freshness(wh.feed(t), t, as_of, warn=warn, error=error)
                               for t in FRESHNESS_FEEDS])
 
 
+FEED_CHECKS = (check_not_null, check_unique, check_accepted_values, check_range, check_relationship, check_row_count)
+
+
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of feed tests by status, with the failed total."""
-    results = quality.union_all([f(spark, data_dir) for f in (
-        check_not_null, check_unique, check_accepted_values, check_range, check_relationship, check_row_count)])
+    results = quality.union_all([f(spark, data_dir) for f in FEED_CHECKS])
     return quality.check_report(results)
 
 
@@ -113,50 +111,104 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.layer_counts(spark, _layers(Warehouse(spark, data_dir)))
 
 
+# Declared tests on the stored warehouse tables: the key of each, columns that
+# are never NULL where a table has them, parents and bounds.
+TABLE_KEYS = {"settled_games": ["game_id"], "team_game_sides": ["game_id", "team_id"], "clean_plays": ["play_key"],
+              "consensus_line": ["game_id"], "conform_ratings": ["season", "team"], "dim_team": ["team_id", "valid_from"],
+              "dim_calendar": ["season", "week", "season_type"], "dim_game": ["game_id"],
+              "fct_team_game": ["game_id", "team_id"], "fct_play": ["play_key"], "mart_team_efficiency": ["game_id", "team"],
+              "player_rushing": ["rusher", "season", "team"]}
+TABLE_FILLED = ("season", "points_for", "sp_rating", "yards_per_carry")
+TABLE_PARENTS = [("fct_team_game", "game_id", "dim_game", "game_id"), ("fct_team_game", "team_key", "dim_team", "team_key")]
+TABLE_RANGES = {"settled_games": {"total": (0, 200)}, "consensus_line": {"provider_count": (1, None)},
+                "player_rushing": {"rush_attempts": (1, None)}}
+
+
 def warehouse_tests(tables: dict[str, DataFrame]) -> DataFrame:
     """Declared tests of the built warehouse tables."""
-    t = tables
-    return quality.union_all([
-        quality.check_unique(t["dim_game"], "dim_game", ["game_id"]),
-        quality.check_unique(t["dim_team"], "dim_team", ["team_key"]),
-        quality.check_unique(t["dim_team"], "dim_team", ["team_id", "valid_from"]),
-        quality.check_unique(t["dim_calendar"], "dim_calendar", ["week_key"]),
-        quality.check_unique(t["fct_team_game"], "fct_team_game", ["game_id", "team_id"]),
-        quality.check_unique(t["fct_play"], "fct_play", ["play_key"]),
-        quality.check_not_null(t["fct_team_game"], "fct_team_game", ["game_id", "team_id", "team_key", "opponent_key"]),
-        quality.check_not_null(t["fct_play"], "fct_play", ["play_key", "game_id", "season"]),
-        quality.check_relationship(t["fct_team_game"], "fct_team_game", "game_id", t["dim_game"], "game_id"),
-        quality.check_relationship(t["fct_team_game"], "fct_team_game", "team_key", t["dim_team"], "team_key"),
-        quality.check_relationship(t["fct_team_game"], "fct_team_game", "opponent_key", t["dim_team"], "team_key"),
-        quality.check_row_count(t["fct_play"], "fct_play", 1, 10**12),
-        quality.check_row_count(t["fct_team_game"], "fct_team_game", 1, 10**10),
-    ])
+    checks = []
+    for name, key in TABLE_KEYS.items():
+        checks += [quality.check_unique(tables[name], name, key), quality.check_key_filled(tables[name], name, key)]
+        if filled := [c for c in TABLE_FILLED if c in tables[name].columns]:
+            checks.append(quality.check_not_null(tables[name], name, filled))
+    checks += [quality.check_relationship(tables[t], t, c, tables[p], k) for t, c, p, k in TABLE_PARENTS]
+    return quality.union_all(checks + [quality.check_range(tables[t], t, tests) for t, tests in TABLE_RANGES.items()])
+
+
+def stored_warehouse(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, DataFrame]]:
+    """Build and store every silver and gold table: name to (layer, stored table).
+
+    Each step reads what earlier steps stored, so plays are deduplicated and
+    keyed once and their efficiency is summed once.
+    """
+    wh = Warehouse(spark, data_dir)
+    wh.clean = wh.clean_keyed = publish_table(wh.clean_keyed, "keyed_plays")
+    wh.ratings = publish_table(wh.ratings, "conform_ratings")
+    wh.consensus = publish_table(wh.consensus, "consensus_line")
+    wh.dim_team = publish_table(wh.dim_team, "dim_team")
+    wh.efficiency = publish_table(wh.efficiency, "side_efficiency")
+    silver = {"settled_games": conform.settled_games(wh.games), "team_game_sides": conform.team_game_sides_view(wh.games),
+              "clean_plays": conform.clean_plays_view(wh.clean_keyed), "team_history": dimensions.team_history(wh.team_seasons)}
+    gold = {"dim_game": dimensions.dim_game(wh.games, wh.lines), "dim_calendar": dimensions.dim_calendar(wh.calendar, wh.games),
+            "fct_team_game": facts.team_game_fact(wh.games, wh.lines, wh.efficiency, wh.members, wh.dim_team),
+            "fct_play": facts.play_fact(wh.clean_keyed, wh.games), "mart_team_efficiency": features.mart_view(wh.mart),
+            "player_rushing": aggregates.player_rushing(wh.clean, wh.members)}
+    stored = {"conform_ratings": ("silver", wh.ratings), "consensus_line": ("silver", wh.consensus),
+              "dim_team": ("gold", wh.dim_team), "side_efficiency": ("gold", wh.efficiency)}
+    for layer, tables in (("silver", silver), ("gold", gold)):
+        stored |= {name: (layer, publish_table(df, name)) for name, df in tables.items()}
+    return stored
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, clean, snapshot, build dimensions, facts and marts, write them,
     then run the warehouse tests (stopping on failure). Returns one row per
-    written table with its layer and size."""
-    wh = Warehouse(spark, data_dir)
-    layers = _layers(wh) | {"clean_plays": ("silver", conform.clean_plays(wh.plays)),
-                            "team_history": ("silver", dimensions.team_history(wh.team_seasons))}
-    built = {name: (layer, df if layer == "bronze" else publish_table(df, name)) for name, (layer, df) in layers.items()}
-    built["mart_team_efficiency"] = ("gold", wjobs.mart_team_efficiency(spark, data_dir))
-    quality.raise_on_failure(warehouse_tests({k: v[1] for k, v in built.items()}))
-    return quality.layer_counts(spark, built).filter(F.col("level") == "table").drop("level", "tables")
+    table with its layer and size, the raw feeds included."""
+    built = stored_warehouse(spark, data_dir)
+    quality.raise_on_failure(warehouse_tests({name: df for name, (_, df) in built.items()}))
+    feeds = {name: ("bronze", Warehouse(spark, data_dir).feed(name)) for name in SEASON_FEEDS}
+    return quality.layer_counts(spark, feeds | built).filter(F.col("level") == "table").drop("level", "tables")
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All warehouse tests after a build; any failure stops the run."""
+    """Test the feeds and the warehouse tables stored from them.
+
+    All results are written; then a failed test of a warehouse table stops the
+    run. Feeds may be dirty, as the build cleans them.
+    """
+    built = {name: df for name, (_, df) in stored_warehouse(spark, data_dir).items()}
+    scoped = [quality.union_all([f(spark, data_dir) for f in FEED_CHECKS]).select(F.lit("feed").alias("scope"), "*"),
+              warehouse_tests(built).select(F.lit("warehouse").alias("scope"), "*")]
+    return quality.raise_on_failure(quality.union_all(scoped), "warehouse")
+
+
+# Keys of the feeds whose rows are sorted out before the build. A play has no key: the whole row counts.
+QUARANTINE_KEYS = {"games": ["id"], "betting_lines": ["game_id", "provider"], "sp_ratings": ["year", "team"],
+                   "team_seasons": ["team_id", "feed_season"], "plays": []}
+PLAY_FILLED = ["game_id", "year", "game_play_number"]
+
+
+def quarantine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every raw row a reason and store it with the accepted or the quarantined rows of its feed.
+
+    The tables are published as accepted_<feed> and quarantined_<feed>.
+    Returns the rows per feed and reason, counted in the stored tables.
+    """
     wh = Warehouse(spark, data_dir)
-    tables = {name: df for name, (_, df) in _layers(wh).items()}
-    return quality.raise_on_failure(warehouse_tests(tables))
+    counts = []
+    for name, key in QUARANTINE_KEYS.items():
+        games = wh.games.select("id") if name in ("plays", "betting_lines") else None
+        rows = materialize(quarantine.with_reason(wh.feed(name), key, PLAY_FILLED if name == "plays" else [], games))
+        accepted = F.col("reason") == quarantine.ACCEPTED
+        for kind, part in (("accepted", rows.filter(accepted)), ("quarantined", rows.filter(~accepted))):
+            counts.append(publish_table(part, f"{kind}_{name}").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit(name).alias("table_name"), "reason", "rows"))
+    return quality.union_all(counts)
 
 
 def export_model_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight model feeds as CSV (header, NULL empty, flags 0/1);
     one row per feed with its size and location."""
-    from yardline.operators import aggregates
     from yardline.plans.modeling import recruiting_production
     wh = Warehouse(spark, data_dir)
     feeds = {

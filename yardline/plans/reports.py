@@ -103,24 +103,17 @@ def tossups_and_locks(spark: SparkSession, data_dir: str, week: int | None = Non
 
 
 def _comparison_inputs(wh: Warehouse):
-    """Profile of the latest rated season's teams with a settled game, and the pairs that met."""
+    """Profile of the latest rated season's teams with a settled game, and all pairs of them."""
     season = wh.latest(wh.ratings)
     rec = aggregates.season_record(wh.games).filter(F.col("season") == season)
-    prof = (wh.ratings.filter(F.col("season") == season)
-            .select("team", "sp_rating", "offense_rating", "defense_rating")
-            .join(rec.select("team", "points_for_avg", "points_against_avg"), "team"))
-    from yardline.operators.conform import team_game_sides
-    sides = team_game_sides(wh.games).filter(F.col("season") == season)
-    names = prof.select(F.col("team").alias("_n"))
-    pairs = ranking.matchup_pairs(sides)
-    pairs = (pairs.join(names, F.col("team_a") == F.col("_n"), "left_semi")
-                  .join(names, F.col("team_b") == F.col("_n"), "left_semi"))
-    return prof, pairs
+    prof = materialize(wh.ratings.filter(F.col("season") == season)
+                       .select("team", "sp_rating", "offense_rating", "defense_rating")
+                       .join(rec.select("team", "points_for_avg", "points_against_avg"), "team"))
+    return prof, ranking.all_pairs(prof)
 
 
 def head_to_head(spark: SparkSession, data_dir: str, sd: float = 13.5) -> DataFrame:
-    """Predicted spread, win probability, total and scores for teams that met in
-    the latest rated season."""
+    """Predicted spread, win probability, total and scores for every pair of teams rated in the latest season."""
     prof, pairs = _comparison_inputs(Warehouse(spark, data_dir))
     return ranking.head_to_head(pairs, prof, sd)
 
@@ -130,7 +123,7 @@ COMPARISON_METRICS = {"sp_rating": True, "offense_rating": True, "points_for_avg
 
 
 def pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pair of teams that met and each metric: both values, the gap and the better side."""
+    """Per pair of rated teams and each metric: both values, the gap and the better side."""
     prof, pairs = _comparison_inputs(Warehouse(spark, data_dir))
     return ranking.pair_comparison(pairs, prof, COMPARISON_METRICS)
 

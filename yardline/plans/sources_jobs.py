@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.operators import quality
+from yardline.operators import names, quality
 from yardline.plans.context import Warehouse
-from yardline.sources import landing, pages, schedule
-from yardline.sources.feeds import SEASON_FEEDS
+from yardline.sources import deliveries, landing, pages, schedule
+from yardline.sources.feeds import FEED_DDL, SEASON_FEEDS, scan_csv_by_name
 from yardline.sources.sinks import publish_table
 from yardline.sources.storage import new_output_dir, work_root
 
@@ -53,6 +54,26 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_summary(Warehouse(spark, data_dir).feed("ingest_log"))
 
 
+def land_csv_plays(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Land play files in CSV, whose columns may differ, as one bronze table partitioned by season."""
+    return publish_table(scan_csv_by_name(spark, files, FEED_DDL["plays"]), "bronze_csv_plays", partition_by=["feed_season"])
+
+
+def apply_play_deliveries(plays: DataFrame, target: str | None = None) -> DataFrame:
+    """Bring the play table in the folder ``target`` (a new one by default) up to date with the deliveries in ``plays``.
+
+    The updated table is published for readers. Returns one row per game: the
+    delivery that it now comes from, how many held it, its plays and their EPA.
+    """
+    spark = plays.sparkSession
+    target = target or new_output_dir(spark, "play_deliveries")
+    deliveries.store_deliveries(plays, target)
+    table = publish_table(deliveries.current_rows(spark, target, plays.schema), "delivered_plays", partition_by=["feed_season"])
+    return table.groupBy("game_id", "feed_season", "feed_pull_id", "deliveries").agg(
+        F.count(F.lit(1)).alias("plays"), F.sum("EPA").alias("epa_total")).select(
+        "game_id", "feed_season", "feed_pull_id", "deliveries", "plays", "epa_total")
+
+
 def recruiting_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class ranks per page and team, from the stored ranking pages."""
     return pages.extract_rank_table(Warehouse(spark, data_dir).feed("recruiting_pages"))
@@ -67,6 +88,15 @@ def recruiting_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_rank_table(raw)
 
 
+def resolve_team_names(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = names.ALIASES) -> DataFrame:
+    """The team behind every name that the rating, ranking and player feeds use, and how it was found."""
+    wh = Warehouse(spark, data_dir)
+    used = {"ratings": wh.ratings_raw, "recruiting": recruiting_table(spark, data_dir), "player_stats": wh.feed("player_stats")}
+    given = quality.union_all([df.filter(F.col("team").isNotNull()).select(F.lit(source).alias("source"), F.col("team").alias("name"))
+                               .distinct() for source, df in used.items()])
+    return names.resolve_names(given, wh.team_seasons.select("school", "team_id"), aliases)
+
+
 def schedule_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scheduled game of the stored schedule payloads."""
     return schedule.schedule_from_json(Warehouse(spark, data_dir).feed("schedule_payloads"))
@@ -75,7 +105,6 @@ def schedule_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the game feed through the streaming landing job twice with one
     checkpoint, as a scheduled job and its rerun; the rerun lands nothing."""
-    from yardline.sources.feeds import FEED_DDL
     from yardline.streaming import land_incrementally
     root = new_output_dir(spark, "stream_landing")
     runs = []

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,11 +93,16 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return {n: read_feed(spark, data_dir, n) for n in names}
 
 
+# Quoted text may hold line breaks, and a doubled quote stands for one. A file is
+# therefore read by one task: deliver a large season in several files.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+
+
 def csv_layouts(spark: SparkSession, paths: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
     """Group CSV files by their header row, so each layout is read with its own order."""
     groups: dict[tuple[str, ...], list[str]] = {}
     for p in paths:
-        cols = tuple(spark.read.option("header", True).csv(p).columns)
+        cols = tuple(spark.read.options(**CSV_OPTIONS).csv(p).columns)
         groups.setdefault(cols, []).append(p)
     return groups
 
@@ -109,8 +114,9 @@ def scan_csv_by_name(spark: SparkSession, paths: Iterable[str], schema: StructTy
     Each header layout is read with the declared types of its own columns, in
     file order, so nothing is matched by position across layouts; the parts are
     then aligned by name and absent columns are NULL. 64-bit ids are parsed
-    straight into ``bigint`` and never pass through a double. ``overrides``
-    replaces the declared type of a column.
+    straight into ``bigint`` and never pass through a double. Empty fields are
+    NULL, quoted or not; other text is kept as it is, line breaks and outer
+    blanks included. ``overrides`` replaces the declared type of a column.
     """
     overrides = overrides or {}
     if isinstance(schema, str):
@@ -120,14 +126,17 @@ def scan_csv_by_name(spark: SparkSession, paths: Iterable[str], schema: StructTy
     parts = []
     for cols, files in csv_layouts(spark, paths).items():
         ddl = ", ".join(f"`{c}` {declared.get(c, 'string')}" for c in cols)
-        parts.append(spark.read.option("header", True).option("mode", "FAILFAST")
-                     .schema(ddl).csv(files))
+        parts.append(spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(ddl).csv(files))
     if not parts:
         raise ValueError("no input files")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[
-        (F.col(f"`{f.name}`") if f.name in out.columns else F.lit(None)).cast(declared[f.name]).alias(f.name)
-        for f in schema.fields
-    ])
+
+    def column(name: str) -> Column:
+        if name not in out.columns:
+            return F.lit(None)
+        c = F.col(f"`{name}`")
+        return F.nullif(c, F.lit("")) if declared[name] == "string" else c
+
+    return out.select(*[column(f.name).cast(declared[f.name]).alias(f.name) for f in schema.fields])
