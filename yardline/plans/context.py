@@ -22,6 +22,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._stored: set[str] = set()
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str | Warehouse) -> Warehouse:
+        """The tables of a folder. Jobs that call other jobs pass their own instance instead, to share its tables."""
+        return data_dir if isinstance(data_dir, cls) else cls(spark, data_dir)
+
+    def stored(self, *names: str) -> Warehouse:
+        """Write the named tables once and read them from there, for jobs that use them several times."""
+        for name in set(names) - self._stored:
+            setattr(self, name, materialize(getattr(self, name)))
+        self._stored.update(names)
+        return self
+
+    def with_stored_plays(self) -> Warehouse:
+        """Deduplicate and key the plays once, and derive every other table from the result."""
+        self.stored("clean_keyed").clean = self.clean_keyed
+        return self
 
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.data_dir, name)
@@ -115,6 +133,10 @@ class Warehouse:
     def passing(self) -> DataFrame:
         return features.team_game_passing(self.clean, self.members, self.ratings)
 
+    @cached_property
+    def style_profile(self) -> DataFrame:
+        return aggregates.team_style_profile(self.clean, self.members)
+
     def latest(self, df: DataFrame, col: str = "season") -> int | None:
         """The largest value of a column: one value read back from an aggregate."""
         return df.agg(F.max(col)).first()[0]

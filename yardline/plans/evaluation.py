@@ -88,7 +88,7 @@ def _left_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _right_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same three models fitted again with MLlib's solvers."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     ryoe = modeling.ryoe_sample(wh)
     cp = wh.plays_feed.filter(F.col("is_pass_attempt") & F.col("down").isNotNull() & F.col("distance").isNotNull()
                               & F.col("yards_to_goal").isNotNull() & F.col("score_diff").isNotNull()).withColumn(
@@ -103,16 +103,17 @@ def _right_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def coefficient_parity(spark: SparkSession, data_dir: str, rtol: float = 1e-4) -> DataFrame:
     """Term-by-term agreement of two independent fits; the table is written,
     then the run fails if any term disagrees or is missing on one side."""
-    parity = evaluate.coefficient_parity(_left_coefficients(spark, data_dir),
-                                         _right_coefficients(spark, data_dir), rtol)
-    stored = publish_table(parity, "coefficient_parity")
+    wh = Warehouse.of(spark, data_dir).stored("plays_feed", "passing")
+    parity = evaluate.coefficient_parity(_left_coefficients(spark, wh), _right_coefficients(spark, wh), rtol)
+    stored = publish_table(parity, "model_parity")
     return evaluate.gate_parity(stored)
 
 
 def adjusted_rand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement between the best-of-restarts k-means labels and an MLlib k-means run."""
-    z = modeling.style_zscores(spark, data_dir)
-    ours = modeling.kmeans_archetypes(spark, data_dir).select("team", "season", F.col("cluster").alias("a"))
+    wh = Warehouse.of(spark, data_dir).stored("style_profile")
+    z = modeling.style_zscores(spark, wh)
+    ours = modeling.kmeans_archetypes(spark, wh).select("team", "season", F.col("cluster").alias("a"))
     theirs = mllib_fits.kmeans_labels(z, modeling.ZCOLS, ["team", "season"]).withColumnRenamed("cluster", "b")
     return evaluate.adjusted_rand(ours.join(theirs, ["team", "season"]), "a", "b")
 
@@ -155,8 +156,9 @@ def _reml_grid(groups: DataFrame, passes: int = 8, points: int = 41) -> mixed.Va
 def fit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of two fits of the style components (aggregate eigen-solve
     against MLlib PCA) and of the shrinkage model (two REML solvers)."""
-    z = modeling.style_zscores(spark, data_dir)
-    ours = modeling.team_archetypes_pca(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir).stored("style_profile")
+    z = modeling.style_zscores(spark, wh)
+    ours = modeling.team_archetypes_pca(spark, wh)
     theirs, shares = mllib_fits.pca_scores(z, modeling.ZCOLS, ["team", "season"])
     j = ours.join(theirs.select("team", "season", F.col("pc1").alias("m1"), F.col("pc2").alias("m2")),
                   ["team", "season"])
@@ -182,10 +184,10 @@ def fit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coefficient table stacked by column name with a run label; the
     published results table is replaced."""
-    frames = [modeling.ryoe_coefficients(spark, data_dir), modeling.cpoe_coefficients(spark, data_dir),
-              modeling.passing_td_poisson(spark, data_dir), modeling.passing_td_negbin(spark, data_dir),
-              modeling.win_model_coefficients(spark, data_dir),
-              _preseason_coefficients(spark, data_dir)]
+    wh = Warehouse.of(spark, data_dir).stored("plays_feed", "passing", "game_feed", "priors")
+    frames = [f(spark, wh) for f in (
+        modeling.ryoe_coefficients, modeling.cpoe_coefficients, modeling.passing_td_poisson, modeling.passing_td_negbin,
+        modeling.win_model_coefficients, _preseason_coefficients)]
     stacked = union_all([f for f in frames if not f.isEmpty()]).withColumn("run", F.lit("spark"))
     cols = ["model", "term", "run", "estimate", "std_error", "statistic", "p_value", "odds_ratio", "rate_ratio"]
     for c in cols:
@@ -195,7 +197,7 @@ def union_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preseason_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = modeling.preseason_fit(Warehouse(spark, data_dir))
+    fit = modeling.preseason_fit(Warehouse.of(spark, data_dir))
     return modeling._coef_df(spark, fit.coefficient_rows("preseason"), "odds_ratio")
 
 
@@ -206,7 +208,7 @@ def reshape_metrics(spark: SparkSession, data_dir: str, runs: tuple[str, ...] =
     run the same model fitted by MLlib; a repeated (model, metric, run) is an error.
     """
     ours = modeling.ryoe_metrics(spark, data_dir).withColumn("run", F.lit("spark"))
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     sample = modeling.ryoe_sample(wh)
     from pyspark.ml.regression import LinearRegression
     data = mllib_fits._assemble(sample, modeling.RYOE_FEATURES).withColumn(

@@ -45,7 +45,7 @@ def ryoe_sample(wh: Warehouse) -> DataFrame:
 
 
 def _ryoe(spark: SparkSession, data_dir: str):
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     s = ryoe_sample(wh).persist()
     return wh, s, linear.fit_ols(s, "yards_gained", RYOE_FEATURES)
 
@@ -75,7 +75,7 @@ def ryoe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simple_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of rush yards on yards to goal over the feed's rushes."""
-    feed = Warehouse(spark, data_dir).plays_feed.filter(F.col("is_rush"))
+    feed = Warehouse.of(spark, data_dir).plays_feed.filter(F.col("is_rush"))
     return linear.simple_regression(feed, "yards_gained", "yards_to_goal")
 
 
@@ -100,7 +100,7 @@ def ryoe_extremes(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 # Completion over expected.
 
 def _cpoe(spark: SparkSession, data_dir: str):
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     s = wh.plays_feed.filter(F.col("is_pass_attempt") & F.col("down").isNotNull() & F.col("distance").isNotNull()
                              & F.col("yards_to_goal").isNotNull() & F.col("score_diff").isNotNull())
     s = s.withColumn("completed", F.col("is_completion").cast("int")).persist()
@@ -147,7 +147,7 @@ TD_FEATURES = ("log_attempts", "opponent_defense_rating")
 
 
 def _poisson(spark: SparkSession, data_dir: str):
-    s = _td_sample(Warehouse(spark, data_dir)).persist()
+    s = _td_sample(Warehouse.of(spark, data_dir)).persist()
     return s, glm.fit_glm(s, "passing_tds", TD_FEATURES, "poisson", on_separation="warn")
 
 
@@ -173,7 +173,7 @@ def count_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passing_td_negbin(spark: SparkSession, data_dir: str, theta: float | None = None) -> DataFrame:
     """Negative binomial touchdown model with theta estimated (or fixed) and its AIC."""
-    s = _td_sample(Warehouse(spark, data_dir))
+    s = _td_sample(Warehouse.of(spark, data_dir))
     fit = glm.fit_glm(s, "passing_tds", TD_FEATURES, "negbin", theta=theta, on_separation="warn")
     rows = fit.coefficient_rows("pass_td_negbin")
     k = fit.design.p + (1 if theta is None else 0)
@@ -184,10 +184,9 @@ def passing_td_negbin(spark: SparkSession, data_dir: str, theta: float | None =
 
 # Team style components and clusters.
 
-def style_zscores(spark: SparkSession, data_dir: str, min_games: int = 8) -> DataFrame:
+def style_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team style profile rows with all features present, plus z-scores."""
-    wh = Warehouse(spark, data_dir)
-    prof = aggregates.team_style_profile(wh.clean, wh.members, min_games).dropna(subset=list(STYLE_FEATURES))
+    prof = Warehouse.of(spark, data_dir).style_profile.dropna(subset=list(STYLE_FEATURES))
     z, _ = multivariate.standardize(prof, STYLE_FEATURES)
     return z.persist()
 
@@ -263,7 +262,7 @@ def rusher_ryoe_by_season(spark: SparkSession, data_dir: str, min_n: int = 5) ->
 def recruiting_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class rank with the same season's rating and win rate per team-season."""
     from yardline.operators.features import recruiting_production as build
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return build(recruiting_table(spark, data_dir), wh.ratings, wh.games)
 
 
@@ -282,7 +281,7 @@ def recruiting_overperformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_half_reliability(spark: SparkSession, data_dir: str, min_half: int = 40, min_n: int = 10) -> DataFrame:
     """Per season: odd-play against even-play yards per carry, stepped up to full length."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     pr = aggregates.player_rushing(wh.clean, wh.members)
     pr = pr.filter((F.col("attempts_odd") >= min_half) & (F.col("attempts_even") >= min_half))
     agg = pr.groupBy("season").agg(F.count(F.lit(1)).alias("n"), safe_corr("ypc_odd", "ypc_even").alias("r"))
@@ -293,7 +292,7 @@ def split_half_reliability(spark: SparkSession, data_dir: str, min_half: int = 4
 def period_stability(spark: SparkSession, data_dir: str, periods: tuple[int, int] = (2023, 2024),
                      min_volume: int = 50, min_n: int = 10) -> DataFrame:
     """Correlation of rusher yards per carry between two seasons, paired by name."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     pr = aggregates.player_rushing(wh.clean, wh.members).filter(F.col("rush_attempts") >= min_volume)
     per = pr.groupBy("rusher", "season").agg(F.avg("yards_per_carry").alias("ypc"))
     a = per.filter(F.col("season") == periods[0]).select("rusher", F.col("ypc").alias("a"))
@@ -306,7 +305,7 @@ def period_stability(spark: SparkSession, data_dir: str, periods: tuple[int, int
 # Win models.
 
 def _holdout(spark: SparkSession, data_dir: str):
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     feed = materialize(wh.game_feed)
     test_season = wh.latest(feed)
     train = feed.filter(F.col("season") < test_season)
@@ -344,7 +343,7 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str, warmup: int = 2
     Every fold is fitted in the same IRLS passes: each training row is
     exploded into the folds whose cut-off week lies after it.
     """
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     feed = wh.game_feed
     latest = wh.latest(feed)
     hist = materialize(feed.filter(F.col("season") < latest))
@@ -390,7 +389,7 @@ def preseason_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The four-term coefficient table is written alongside.
     """
-    pri, test_season, fit = _preseason(Warehouse(spark, data_dir))
+    pri, test_season, fit = _preseason(Warehouse.of(spark, data_dir))
     publish_table(_coef_df(spark, fit.coefficient_rows("preseason"), "odds_ratio"), "preseason_coefficients")
     return pri.filter(F.col("season") == test_season).select(
         "game_id", "season", "home_won", fit.mean().alias("preseason_prob"))

@@ -34,38 +34,38 @@ ROW_COUNTS = {"plays": (1, 10**12), "games": (1, 10**9)}
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the declared not-null columns."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return quality.union_all([quality.check_not_null(wh.feed(t), t, cols) for t, cols in NOT_NULL.items()])
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of declared keys."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return quality.union_all([quality.check_unique(wh.feed(t), t, k) for t, k in UNIQUE.items()])
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the declared lists."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return quality.union_all([quality.check_accepted_values(wh.feed(t), t, tests) for t, tests in ACCEPTED.items()])
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the declared bounds."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return quality.union_all([quality.check_range(wh.feed(t), t, tests) for t, tests in RANGES.items()])
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys without a parent row."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return quality.union_all([quality.check_relationship(wh.feed(c), c, col, wh.feed(p), key)
                               for c, col, p, key in RELATIONSHIPS])
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes within declared bounds."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return quality.union_all([quality.check_row_count(wh.feed(t), t, lo, hi) for t, (lo, hi) in ROW_COUNTS.items()])
 
 
@@ -75,7 +75,7 @@ FRESHNESS_FEEDS = ("games", "plays", "betting_lines", "sp_ratings", "team_season
 def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                     warn: int = 30, error: int = 120) -> DataFrame:
     """Age in days of each feed's newest load at ``as_of`` (UTC; the time of the run by default)."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     as_of = as_of or datetime.now(timezone.utc).replace(tzinfo=None)
     return quality.union_all([quality.check_freshness(wh.feed(t), t, as_of, warn=warn, error=error)
                               for t in FRESHNESS_FEEDS])
@@ -108,7 +108,7 @@ def _layers(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per warehouse table, then tables and rows per layer and in total."""
-    return quality.layer_counts(spark, _layers(Warehouse(spark, data_dir)))
+    return quality.layer_counts(spark, _layers(Warehouse.of(spark, data_dir)))
 
 
 # Declared tests on the stored warehouse tables: the key of each, columns that
@@ -166,7 +166,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     table with its layer and size, the raw feeds included."""
     built = stored_warehouse(spark, data_dir)
     quality.raise_on_failure(warehouse_tests({name: df for name, (_, df) in built.items()}))
-    feeds = {name: ("bronze", Warehouse(spark, data_dir).feed(name)) for name in SEASON_FEEDS}
+    feeds = {name: ("bronze", Warehouse.of(spark, data_dir).feed(name)) for name in SEASON_FEEDS}
     return quality.layer_counts(spark, feeds | built).filter(F.col("level") == "table").drop("level", "tables")
 
 
@@ -194,7 +194,7 @@ def quarantine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     The tables are published as accepted_<feed> and quarantined_<feed>.
     Returns the rows per feed and reason, counted in the stored tables.
     """
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     counts = []
     for name, key in QUARANTINE_KEYS.items():
         games = wh.games.select("id") if name in ("plays", "betting_lines") else None
@@ -210,15 +210,15 @@ def export_model_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight model feeds as CSV (header, NULL empty, flags 0/1);
     one row per feed with its size and location."""
     from yardline.plans.modeling import recruiting_production
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir).with_stored_plays()
     feeds = {
         "plays_model": wh.plays_feed,
         "player_rushing": aggregates.player_rushing(wh.clean, wh.members),
         "team_game_passing": wh.passing,
         "game_model": wh.game_feed,
-        "team_profile": aggregates.team_style_profile(wh.clean, wh.members),
+        "team_profile": wh.style_profile,
         "ep_surface": aggregates.expected_points_surface(wh.clean),
-        "recruiting_production": recruiting_production(spark, data_dir),
+        "recruiting_production": recruiting_production(spark, wh),
         "game_priors": wh.priors,
     }
     rows = []

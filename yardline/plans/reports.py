@@ -32,7 +32,7 @@ def schedule_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Games need all three priors for both teams; placeholder teams are skipped.
     The home intercept applies at neutral sites too.
     """
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     fit = modeling.preseason_fit(wh)
     b = dict(zip(fit.design.terms, fit.beta))
     games = latest_schedule(wh.feed("schedule_payloads")).filter(
@@ -55,7 +55,7 @@ def schedule_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecast_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = schedule_forecast(spark, data_dir)
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     seasons = latest_schedule(wh.feed("schedule_payloads")).select("game_id", F.col("season").alias("forecast_season"))
     return stored.join(seasons, "game_id")
 
@@ -114,7 +114,7 @@ def _comparison_inputs(wh: Warehouse):
 
 def head_to_head(spark: SparkSession, data_dir: str, sd: float = 13.5) -> DataFrame:
     """Predicted spread, win probability, total and scores for every pair of teams rated in the latest season."""
-    prof, pairs = _comparison_inputs(Warehouse(spark, data_dir))
+    prof, pairs = _comparison_inputs(Warehouse.of(spark, data_dir))
     return ranking.head_to_head(pairs, prof, sd)
 
 
@@ -124,7 +124,7 @@ COMPARISON_METRICS = {"sp_rating": True, "offense_rating": True, "points_for_avg
 
 def pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of rated teams and each metric: both values, the gap and the better side."""
-    prof, pairs = _comparison_inputs(Warehouse(spark, data_dir))
+    prof, pairs = _comparison_inputs(Warehouse.of(spark, data_dir))
     return ranking.pair_comparison(pairs, prof, COMPARISON_METRICS)
 
 
@@ -151,7 +151,7 @@ def _scorecard(wh: Warehouse, spark: SparkSession, data_dir: str, season: int) -
 
 def team_scorecard(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     """One comparison row per rated team of a season (the latest rated by default)."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     season = season or wh.latest(wh.ratings)
     return _scorecard(wh, spark, data_dir, season)
 
@@ -164,7 +164,7 @@ def team_documents(spark: SparkSession, data_dir: str, season: int | None = None
     130; percentiles use average ranks; leader lines come from player stats
     and margins are in game order.
     """
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     season = season or wh.latest(wh.ratings)
     sc = _scorecard(wh, spark, data_dir, season)
     sc = materialize(sc)
@@ -180,7 +180,7 @@ def team_documents(spark: SparkSession, data_dir: str, season: int | None = None
         ("sp_rating", "pct_rating", False), ("offense_rating", "pct_offense", False),
         ("defense_rating", "pct_defense", True), ("net_epa", "pct_efficiency", False),
         ("schedule_strength", "pct_schedule", False), ("class_rank", "pct_talent", True)])
-    stats = Warehouse(spark, data_dir).feed("player_stats")
+    stats = Warehouse.of(spark, data_dir).feed("player_stats")
     stat_season = stats.filter(F.col("season") <= season).agg(F.max("season")).first()[0]
     leaders = aggregates.category_leaders(stats, stat_season) if stat_season is not None else None
     docs = sc
@@ -213,7 +213,7 @@ def team_documents(spark: SparkSession, data_dir: str, season: int | None = None
 
 def conference_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean team rating and record against other conferences, per conference and season."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     rated = wh.ratings.filter(F.col("conference").isNotNull()).groupBy("season", "conference").agg(
         F.count(F.lit(1)).alias("rated_teams"), F.avg("sp_rating").alias("mean_rating"))
     settled = wh.feed("games").filter(

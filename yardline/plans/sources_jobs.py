@@ -22,7 +22,7 @@ AUDITED_FEEDS = ("plays", "games", "betting_lines", "sp_ratings", "team_seasons"
 
 def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the six season feeds as bronze tables partitioned by season; rows per feed and season."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     feeds = {n: wh.feed(n) for n in SEASON_FEEDS}
     return landing.land_bronze(feeds, new_output_dir(spark, "bronze"))
 
@@ -32,7 +32,7 @@ def append_season_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second attempt finds every partition in place and writes nothing.
     """
-    games = Warehouse(spark, data_dir).games
+    games = Warehouse.of(spark, data_dir).games
     target = new_output_dir(spark, "games_by_season")
     rows = landing.append_seasons(games, target, 1) + landing.append_seasons(games, target, 2)
     return spark.createDataFrame(rows, "season int, attempt int, rows_written bigint")
@@ -40,7 +40,7 @@ def append_season_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows per feed, season and pull, appended to the ingest log table."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     audit = landing.ingest_audit({n: wh.feed(n) for n in AUDITED_FEEDS})
     stored = new_output_dir(spark, "ingest_audit")
     audit.write.parquet(stored)
@@ -51,7 +51,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest load time, total rows and loads per source of the ingest log."""
-    return quality.load_summary(Warehouse(spark, data_dir).feed("ingest_log"))
+    return quality.load_summary(Warehouse.of(spark, data_dir).feed("ingest_log"))
 
 
 def land_csv_plays(spark: SparkSession, files: list[str]) -> DataFrame:
@@ -76,12 +76,12 @@ def apply_play_deliveries(plays: DataFrame, target: str | None = None) -> DataFr
 
 def recruiting_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class ranks per page and team, from the stored ranking pages."""
-    return pages.extract_rank_table(Warehouse(spark, data_dir).feed("recruiting_pages"))
+    return pages.extract_rank_table(Warehouse.of(spark, data_dir).feed("recruiting_pages"))
 
 
 def recruiting_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract class ranks from stored pages, reporting pages without a rank table."""
-    raw = Warehouse(spark, data_dir).feed("recruiting_pages")
+    raw = Warehouse.of(spark, data_dir).feed("recruiting_pages")
     missing = publish_table(pages.pages_without_rank_table(raw), "pages_without_rank_table")
     if n_missing := missing.count():
         log.warning("%d pages have no rank table; the table pages_without_rank_table names them", n_missing)
@@ -90,7 +90,7 @@ def recruiting_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_team_names(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = names.ALIASES) -> DataFrame:
     """The team behind every name that the rating, ranking and player feeds use, and how it was found."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     used = {"ratings": wh.ratings_raw, "recruiting": recruiting_table(spark, data_dir), "player_stats": wh.feed("player_stats")}
     given = quality.union_all([df.filter(F.col("team").isNotNull()).select(F.lit(source).alias("source"), F.col("team").alias("name"))
                                .distinct() for source, df in used.items()])
@@ -99,7 +99,7 @@ def resolve_team_names(spark: SparkSession, data_dir: str, aliases: Mapping[str,
 
 def schedule_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scheduled game of the stored schedule payloads."""
-    return schedule.schedule_from_json(Warehouse(spark, data_dir).feed("schedule_payloads"))
+    return schedule.schedule_from_json(Warehouse.of(spark, data_dir).feed("schedule_payloads"))
 
 
 def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:

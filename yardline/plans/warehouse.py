@@ -15,37 +15,37 @@ from yardline.sources.storage import new_output_dir
 
 def stage_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, renamed game feed; one row per game id."""
-    return conform.stage_games(Warehouse(spark, data_dir).games)
+    return conform.stage_games(Warehouse.of(spark, data_dir).games)
 
 
 def settled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed games with both scores: margin, total and whether the home side won."""
-    return conform.settled_games(Warehouse(spark, data_dir).games)
+    return conform.settled_games(Warehouse.of(spark, data_dir).games)
 
 
 def team_game_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per settled game, one per side."""
-    return conform.team_game_sides_view(Warehouse(spark, data_dir).games)
+    return conform.team_game_sides_view(Warehouse.of(spark, data_dir).games)
 
 
 def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned plays with a stable row key, written once as the silver play table."""
-    return publish_table(conform.clean_plays(Warehouse(spark, data_dir).plays), "clean_plays")
+    return publish_table(conform.clean_plays(Warehouse.of(spark, data_dir).plays), "clean_plays")
 
 
 def consensus_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """One consensus betting line per game."""
-    return Warehouse(spark, data_dir).consensus
+    return Warehouse.of(spark, data_dir).consensus
 
 
 def conform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating row per season and team name."""
-    return Warehouse(spark, data_dir).ratings
+    return Warehouse.of(spark, data_dir).ratings
 
 
 def team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 team history from all season snapshots."""
-    return dimensions.team_history(Warehouse(spark, data_dir).team_seasons)
+    return dimensions.team_history(Warehouse.of(spark, data_dir).team_seasons)
 
 
 def team_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def team_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a new location, and the same batch is merged again into that
     result to confirm the step is a no-op on rerun.
     """
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     snaps = dimensions.season_batches(wh.team_seasons)
     seasons = sorted(r[0] for r in snaps.select("season").distinct().collect())
     last, prev = seasons[-1], (seasons[-2] if len(seasons) > 1 else seasons[-1] - 1)
@@ -72,85 +72,85 @@ def team_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team dimension with inclusive validity ranges and an unknown member."""
-    return Warehouse(spark, data_dir).dim_team
+    return Warehouse.of(spark, data_dir).dim_team
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week dimension over the calendar feed and the weeks with games."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return dimensions.dim_calendar(wh.calendar, wh.games)
 
 
 def dim_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled games with the consensus line."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return dimensions.dim_game(wh.games, wh.lines)
 
 
 def side_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offensive and defensive EPA efficiency per game and team."""
-    return Warehouse(spark, data_dir).efficiency
+    return Warehouse.of(spark, data_dir).efficiency
 
 
 def fct_team_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team-game fact, written partitioned by season."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     fact = facts.team_game_fact(wh.games, wh.lines, wh.efficiency, wh.members, wh.dim_team)
     return publish_table(fact, "fct_team_game", partition_by=["season"])
 
 
 def fct_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play fact with game and week keys."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return facts.play_fact(wh.clean_keyed, wh.games)
 
 
 def fct_drive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive fact: one row per possession, written as a table."""
-    plays = conform.clean_plays_light(Warehouse(spark, data_dir).plays, facts.DRIVE_COLUMNS)
+    plays = conform.clean_plays_light(Warehouse.of(spark, data_dir).plays, facts.DRIVE_COLUMNS)
     return publish_table(facts.drive_fact(plays), "fct_drive")
 
 
 def margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opponent-adjusted rating in points of every team and season, from game margins alone."""
-    return margins.margin_ratings(conform.team_game_sides(Warehouse(spark, data_dir).games))
+    return margins.margin_ratings(conform.team_game_sides(Warehouse.of(spark, data_dir).games))
 
 
 def entering_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form entering each member team-game from earlier games of the season."""
-    return features.entering_form_view(features.entering_form(Warehouse(spark, data_dir).member_sides))
+    return features.entering_form_view(features.entering_form(Warehouse.of(spark, data_dir).member_sides))
 
 
 def mart_team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team-efficiency mart, written as a table."""
-    return publish_table(features.mart_view(Warehouse(spark, data_dir).mart), "mart_team_efficiency")
+    return publish_table(features.mart_view(Warehouse.of(spark, data_dir).mart), "mart_team_efficiency")
 
 
 def player_rushing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season rushing lines per rusher and team."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return aggregates.player_rushing(wh.clean, wh.members)
 
 
 def team_game_passing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing volume and efficiency per game and member offence."""
-    return Warehouse(spark, data_dir).passing
+    return Warehouse.of(spark, data_dir).passing
 
 
 def team_style_profile(spark: SparkSession, data_dir: str, min_games: int = 8) -> DataFrame:
     """Seven style features per member team-season."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return aggregates.team_style_profile(wh.clean, wh.members, min_games)
 
 
 def ep_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pre-play expected points by down and yards to goal."""
-    return aggregates.expected_points_surface(Warehouse(spark, data_dir).clean)
+    return aggregates.expected_points_surface(Warehouse.of(spark, data_dir).clean)
 
 
 def season_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member team-season EPA efficiency (eight games or more)."""
-    return Warehouse(spark, data_dir).season_efficiency(8)
+    return Warehouse.of(spark, data_dir).season_efficiency(8)
 
 
 def _export(df: DataFrame, name: str) -> DataFrame:
@@ -161,49 +161,49 @@ def _export(df: DataFrame, name: str) -> DataFrame:
 
 def plays_model_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play-level model feed, also exported as CSV."""
-    return _export(Warehouse(spark, data_dir).plays_feed, "plays_model")
+    return _export(Warehouse.of(spark, data_dir).plays_feed, "plays_model")
 
 
 def game_model_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game-level entering-form differences for the win model, also exported as CSV."""
-    return _export(Warehouse(spark, data_dir).game_feed, "game_model")
+    return _export(Warehouse.of(spark, data_dir).game_feed, "game_model")
 
 
 def game_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous-season differences per settled game."""
-    return Warehouse(spark, data_dir).priors
+    return Warehouse.of(spark, data_dir).priors
 
 
 def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of opponents faced per team-season."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     return features.schedule_strength(wh.games, wh.ratings)
 
 
 def season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won-lost record and scoring per team-season."""
-    return aggregates.season_record(Warehouse(spark, data_dir).games)
+    return aggregates.season_record(Warehouse.of(spark, data_dir).games)
 
 
 def season_yardage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yards for and against and big-play share per team-season."""
-    return aggregates.season_yardage(Warehouse(spark, data_dir).clean)
+    return aggregates.season_yardage(Warehouse.of(spark, data_dir).clean)
 
 
 def margin_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's margins for a season, in game order."""
-    return aggregates.margin_series(Warehouse(spark, data_dir).games)
+    return aggregates.margin_series(Warehouse.of(spark, data_dir).games)
 
 
 def competition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rank of teams within each season."""
-    r = Warehouse(spark, data_dir).ratings.select("season", "team", "sp_rating")
+    r = Warehouse.of(spark, data_dir).ratings.select("season", "team", "sp_rating")
     return ranking.competition_rank(r, ["season"], "sp_rating")
 
 
 def percentile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-rank percentiles of each team on four rating axes per season."""
-    r = Warehouse(spark, data_dir).ratings
+    r = Warehouse.of(spark, data_dir).ratings
     r = ranking.average_rank_percentiles(r, ["season"], [
         ("sp_rating", "pct_rating", False), ("offense_rating", "pct_offense", False),
         ("defense_rating", "pct_defense", True), ("sos", "pct_sos", False)])
@@ -212,14 +212,14 @@ def percentile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_teams_by_net_epa(spark: SparkSession, data_dir: str, min_games: int = 8, n: int = 12) -> DataFrame:
     """The n most efficient member teams of each season by mean net EPA."""
-    se = Warehouse(spark, data_dir).season_efficiency(min_games).filter(F.col("net_epa").isNotNull())
+    se = Warehouse.of(spark, data_dir).season_efficiency(min_games).filter(F.col("net_epa").isNotNull())
     top = ranking.top_n_per_group(se, ["season"], [F.col("net_epa").desc(), F.col("team").asc()], n)
     return top.select("season", F.col("rank").cast("int"), "team", "games", "net_epa")
 
 
 def metric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, median, max and leading and trailing team of the latest season's metrics."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse.of(spark, data_dir)
     se = wh.season_efficiency(1)
     latest = wh.latest(se)
     se = se.filter(F.col("season") == latest)
@@ -229,7 +229,7 @@ def metric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_leaders(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     """Top player by yards per team and stat category (latest season by default)."""
-    stats = Warehouse(spark, data_dir).feed("player_stats")
+    stats = Warehouse.of(spark, data_dir).feed("player_stats")
     if season is None:
         season = stats.agg(F.max("season")).first()[0]
     return aggregates.category_leaders(stats, season)
@@ -237,5 +237,5 @@ def category_leaders(spark: SparkSession, data_dir: str, season: int | None = No
 
 def market_probability(spark: SparkSession, data_dir: str, sd: float = 13.5) -> DataFrame:
     """Home win probability implied by each game's consensus spread."""
-    c = Warehouse(spark, data_dir).consensus
+    c = Warehouse.of(spark, data_dir).consensus
     return c.select("game_id", "spread", normal_cdf(-F.col("spread") / sd).alias("market_win_prob"))
