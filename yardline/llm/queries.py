@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm import byte_bpe, jaccard, licenses, merkle, packing, quality, repeats, rules, secrets, shards
+from yardline.llm import (
+    byte_bpe,
+    infill,
+    jaccard,
+    licenses,
+    merkle,
+    packing,
+    personal,
+    quality,
+    repeats,
+    rules,
+    secrets,
+    shards,
+)
 from yardline.llm.expressions import blank_words
 
 N_SHARDS = 40
@@ -111,3 +124,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", blank_words(F.col("text")).alias("words"), "n_removed").select(
         "doc_id", (F.size("words") + F.col("n_removed")).cast("long").alias("n_words"), "n_removed",
         F.sha2(F.array_join("words", " ").cast("binary"), 256).alias("kept_sha256"))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text cut at line ends with its middle moved last, and the text restored from that, as digests."""
+    moved = infill.transform(documents(spark, data_dir))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        digest(F.col("output")).alias("output_sha256"),
+                        digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(F.array(*map(F.lit, personal.KINDS)), s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda k: F.size(F.filter("exact", lambda s: s["kind"] == k)).cast("long")
+    return personal.find(documents(spark, data_dir)).select(
+        "doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(personal.KINDS)],
+        F.sha2(written(F.col("exact")).cast("binary"), 256).alias("base_sha256"),
+        written(F.array_sort(F.concat("exact", "scored"))).alias("spans"))
