@@ -137,3 +137,11 @@ def test_odd_rows(odd_docs, no_docs):
     left = repeats.remove_repeats(odd_docs)
     assert left.columns == [*odd_docs.columns, "n_removed"] and left.count() == odd_docs.count()
     assert jaccard.near_duplicates(no_docs).collect() == [] and repeats.remove_repeats(no_docs).collect() == []
+
+
+def test_near_copies_when_ids_repeat(spark):
+    """Made-up texts: 5 stands for a copy of 3 and for a copy of 7."""
+    a, b = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b), (None, a)], "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, r["component_id"]) for r in jaccard.near_duplicates(docs).collect())
+    assert found == [(0, 3), (3, 3), (5, 3), (5, 5), (7, 5)]

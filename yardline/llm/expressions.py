@@ -20,6 +20,12 @@ def blank_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")
 
 
+def with_neutral_names(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`step` applied to documents whose columns other than doc_id and text have names that no step uses for its own."""
+    names = {c: f"given_column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return step(docs.withColumnsRenamed(names)).withColumnsRenamed({new: old for old, new in names.items()})
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written to the shared work folder and read back, so that later steps do not repeat it."""
     path = new_output_dir(df.sparkSession, name)

@@ -115,9 +115,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest id reachable by links.
 
     Documents without words have no links and are their own component. Repeated
-    rows are returned each. A row without an id takes the component of equal
+    rows are returned each, and rows that share an id but not their text are
+    documents of their own. A row without an id takes the component of equal
     texts, or none.
     """
+    ids = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if ids[0] == ids[1]:
+        return _near_duplicates(docs)
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return _near_duplicates(docs.select(key.alias("doc_id"), "text")).select("doc_id.doc_id", "n_shingles", "component_id.doc_id").toDF(
+        "doc_id", "n_shingles", "component_id")
+
+
+def _near_duplicates(docs: DataFrame) -> DataFrame:
+    """Near duplicates of documents in which an id stands for one text."""
     all_sketches = stored(sketches(docs), "sketches")
     # Documents with equal sets form one class, represented by its smallest id.
     classes = stored(all_sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles")

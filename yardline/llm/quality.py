@@ -136,7 +136,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Trees:
 
 
 def score(docs: DataFrame, model: Trees) -> DataFrame:
-    """All columns of the documents and `quality_score` (0 to 1, higher for better). Null texts score as empty ones."""
+    """All columns of the documents and `quality_score` (0 to 1, higher for better), in place of a column of that name.
+
+    Null texts score as empty ones.
+    """
+    docs = docs.drop("quality_score")
     columns = docs.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 

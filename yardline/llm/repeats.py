@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardline.llm.expressions import with_neutral_names
 from yardline.llm.windows import window_hashes
 
 WIDTH = 13
@@ -177,6 +178,8 @@ def covered_words(words: list[bytes], width: int, n_groups: int, marks: dict[int
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """All columns of the documents, with the text that is left, and n_removed (words taken out).
 
+    A given column n_removed is replaced.
+
     A word goes if it lies in `width` consecutive words that also stand in a
     document with a smaller doc_id, as the texts were before any removal. Each
     goes with the blanks after it. Null, empty and short texts stay as they are,
@@ -184,6 +187,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     each cut by the documents before that id, not by one another. doc_id is an
     integer.
     """
+    return with_neutral_names(docs.drop("n_removed"), lambda given: _without_repeats(given, width))
+
+
+def _without_repeats(docs: DataFrame, width: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("doc_id").alias("n")).first()
     n_groups = 1 + (size["bytes"] or 0) // BYTES_PER_GROUP
     with_id = docs.where("doc_id is not null")

@@ -107,6 +107,5 @@ def masked(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     found = find(docs.select(row.alias("doc_id"), "text"))
     text = redacted(F.col("text"), F.array_sort(F.concat("strong", "linked")), mark)
-    return found.select("doc_id.*", text.alias("masked_text")).select(
-        *[F.when(F.col("text").isNotNull(), F.col("masked_text")).alias("text") if c == "text" else F.col(f"`{c}`")
-          for c in docs.columns])
+    return found.select(*[F.when(F.col("text").isNotNull(), text).alias("text") if c == "text"
+                          else F.col("doc_id").getField(c).alias(c) for c in docs.columns])
