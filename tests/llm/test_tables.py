@@ -31,6 +31,17 @@ def test_shards_have_equal_counts_and_gapless_slots(spark, sf001, odd_docs, no_d
     assert shards.shard(no_docs, 40).collect() == []
 
 
+def test_sources_with_a_common_beginning_stay_apart(spark, sf001):
+    """Whole values are ordered, so a common beginning changes neither the curve nor the shards."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    longer = docs.withColumn("source", F.concat(F.lit("https://example.org/"), "source"))
+    plain, prefixed = ({(r["doc_id"], r["curve"], r["shard"]) for r in shards.shard(d, 40).collect()} for d in (docs, longer))
+    assert plain == prefixed
+    of = {r["doc_id"]: r["source"] for r in docs.collect()}
+    by_shard = [len({of[i] for i, _, s in plain if s == n}) for n in range(40)]
+    assert sum(by_shard) / 40 < 0.6 * len(set(of.values()))
+
+
 def test_edited_text_and_likeness(spark, sf001):
     docs = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     order = sorted(docs, reverse=True)

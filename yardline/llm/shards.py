@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardline.llm.expressions import with_global_rank
+from yardline.operators.cells import join_null_safe
 
 BITS = 4
 OVERHEAD_BYTES = 16
@@ -47,10 +48,12 @@ def hilbert_index(cell: tuple[int, ...], bits: int = BITS) -> int:
     return index
 
 
-def text_order(value: Column) -> Column:
-    """A number that orders texts as their first seven bytes do; null comes first."""
-    first = F.substring(value.cast("binary"), 1, 7)
-    return F.coalesce(F.conv(F.rpad(F.hex(first), 14, "0"), 16, 10).cast("double"), F.lit(-1.0))
+def with_text_orders(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Replaces each text column by the place of its whole value among the distinct ones; null comes first."""
+    for c in columns:
+        values = with_global_rank(rows.select(c).distinct(), [F.col(c).asc_nulls_first()], f"{c}_order")
+        rows = join_null_safe(rows, values, [c], "left").drop(c)
+    return rows
 
 
 def shard(docs: DataFrame, n_shards: int) -> DataFrame:
@@ -64,8 +67,8 @@ def shard(docs: DataFrame, n_shards: int) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", (F.octet_length(text) + OVERHEAD_BYTES).cast("long").alias("size"),
-                       F.crc32(text).alias("text_crc32"), text_order(F.col("lang")).alias("lang_order"),
-                       text_order(F.col("source")).alias("source_order"))
+                       F.crc32(text).alias("text_crc32"), "lang", "source")
+    rows = with_text_orders(rows, ["lang", "source"])
     dimensions = ["lang_order", "source_order", "size"]
     steps = [k / (1 << BITS) for k in range(1, 1 << BITS)]
     cuts = rows.agg(*[F.percentile_approx(d, steps, 1000).alias(d) for d in dimensions]).first()
