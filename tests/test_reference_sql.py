@@ -27,7 +27,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["side_efficiency", "clean_plays", "player_rushing", "fct_team_game",
                                   "dim_team", "team_history", "consensus_line", "conform_ratings",
-                                  "entering_form", "season_yardage", "fct_drive", "quarantine_feeds", "pair_comparison",
+                                  "entering_form", "season_yardage", "fct_drive", "quarantine_feeds", "pair_comparison", "rest_travel",
+                                  "line_accuracy", "player_yards_audit",
                                   "dim_calendar", "stage_games"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(job(name)(spark, odd_dir), duck(odd_dir), SQL[name])

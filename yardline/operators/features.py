@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.operators import cells
@@ -200,3 +200,39 @@ def recruiting_production(ranks: DataFrame, ratings: DataFrame, games: DataFrame
             .agg(F.avg(F.col("won").cast("double")).alias("win_pct")))
     out = best.join(ratings.select("season", "team", "sp_rating"), ["season", "team"]).join(wins, ["season", "team"])
     return out.select("team", "season", "rank_247", "rank_rivals", "rank_on3", "sp_rating", "win_pct")
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def _distance_km(a: F.Column, b: F.Column) -> F.Column:
+    """Great-circle distance between two places, given as structs of latitude and longitude."""
+    lat_a, lat_b = F.radians(a["latitude"]), F.radians(b["latitude"])
+    half = lambda angle: F.pow(F.sin(angle / 2), F.lit(2))
+    chord = half(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * half(F.radians(b["longitude"] - a["longitude"]))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def _latest_place(team_seasons: DataFrame, key: list[str], name: str) -> DataFrame:
+    """The place in the row fetched last for each key (ties: smallest team id, latitude, longitude)."""
+    order = F.struct("feed_fetched_at", -F.col("team_id"), -F.col("latitude"), -F.col("longitude"))
+    return team_seasons.groupBy(*key).agg(F.max_by(F.struct("latitude", "longitude"), order).alias(name))
+
+
+def rest_and_travel(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
+    """Two rows per game: days since each side's previous game of the season, and its way to the venue.
+
+    The previous start is looked up among a team's distinct start times, which
+    stay few however many games share them.
+    """
+    side = lambda c, home: F.struct(F.lit(home).alias("is_home"), F.col(c).alias("team_id"))
+    sides = games.select(F.col("id").alias("game_id"), "season", "start_date", "venue_id",
+                         F.inline(F.array(side("home_id", True), side("away_id", False))))
+    team = ["season", "team_id"]
+    starts = sides.select(*team, "start_date").distinct().withColumn(
+        "previous", F.lag("start_date").over(Window.partitionBy(*team).orderBy("start_date")))
+    home = _latest_place(team_seasons.withColumn("season", F.col("feed_season")), team, "home")
+    venue = _latest_place(team_seasons.filter(F.col("venue_id").isNotNull()), ["venue_id"], "venue")
+    return (sides.join(starts, [*team, "start_date"], "left").join(home, team, "left").join(venue, "venue_id", "left")
+            .select("game_id", "is_home", "season", "team_id", F.date_diff("start_date", "previous").alias("rest_days"),
+                    _distance_km(F.col("home"), F.col("venue")).alias("travel_km")))

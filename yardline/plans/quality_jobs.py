@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.operators import aggregates, conform, dimensions, facts, features, quality, quarantine
+from yardline.operators import aggregates, audits, conform, dimensions, facts, features, quality, quarantine
 from yardline.plans.context import Warehouse
 from yardline.sources.feeds import SEASON_FEEDS
 from yardline.sources.sinks import export_feed, publish_table
@@ -206,6 +206,18 @@ def quarantine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.union_all(counts)
 
 
+def line_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far betting lines miss the results, per season, bookmaker and kind of line."""
+    wh = Warehouse.of(spark, data_dir)
+    return audits.line_errors(wh.lines, wh.games)
+
+
+def player_yards_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's yards in the plays beside the served season statistics."""
+    wh = Warehouse.of(spark, data_dir)
+    return audits.player_yards(conform.clean_plays_light(wh.plays, audits.YARD_COLUMNS), wh.feed("player_stats"))
+
+
 def export_model_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight model feeds as CSV (header, NULL empty, flags 0/1);
     one row per feed with its size and location."""

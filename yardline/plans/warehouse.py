@@ -180,6 +180,12 @@ def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.schedule_strength(wh.games, wh.ratings)
 
 
+def rest_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of rest and distance travelled for each side of every game."""
+    wh = Warehouse.of(spark, data_dir)
+    return features.rest_and_travel(wh.games, wh.team_seasons)
+
+
 def season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won-lost record and scoring per team-season."""
     return aggregates.season_record(Warehouse.of(spark, data_dir).games)
