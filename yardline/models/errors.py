@@ -11,3 +11,7 @@ class SeparationError(ValueError):
 
 class ConvergenceError(RuntimeError):
     """An iterative fit did not converge within its iteration budget."""
+
+
+class UnsettledSystemError(RuntimeError):
+    """The solution of a linear system did not settle within the given number of passes."""

@@ -14,6 +14,10 @@ from yardline.operators.conform import (
 )
 
 
+# Play columns that tell a team's efficiency over a season.
+EFFICIENCY_COLUMNS = ("year", "pos_team", "def_pos_team", "period", "pos_score_diff_start", "EPA", "rush", "pass")
+
+
 def eligible_scrimmage(plays: DataFrame) -> F.Column:
     """Non-garbage rushes or passes with an EPA value."""
     return (~F.col("is_garbage_time") & ((F.col("rush") == 1) | (F.col("pass") == 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardline.operators import cells
+from yardline.operators import cells, ranking
 from yardline.operators.conform import flag, settled_game_rows, team_game_sides
 from yardline.operators.facts import keep_members
 
@@ -112,6 +112,56 @@ def matchup_features(games: DataFrame, mart: DataFrame, lines_consensus: DataFra
         F.least("h_games_entering", "a_games_entering").alias("min_games_entering"))
 
 
+def _form_after_each_day(sides: DataFrame, recent: int) -> DataFrame:
+    """Form of each team after every start time of its season on which it played.
+
+    Games are first summed by start time. A season has few start times, however
+    many games share one, so the running sums pass over little.
+    """
+    day = ["season", "team", "start_date"]
+    means = {"off_epa": "off_epa_per_play", "def_epa": "def_epa_per_play", "win_pct": "won", "opp_rating": "opponent_sp_rating"}
+    value = lambda c: F.col(c).cast("double")
+    sums = sides.groupBy(*day).agg(F.count(F.lit(1)).alias("games"), *[
+        x for name, c in means.items() for x in (F.sum(value(c)).alias(f"{name}_sum"), F.count(c).alias(f"{name}_n"))])
+    last = ranking.top_n_per_group(sides.select(*day, "game_id", "net_epa"), day, [F.col("game_id").desc()], recent).groupBy(*day).agg(
+        F.sort_array(F.collect_list(F.struct("start_date", "game_id", "net_epa"))).alias("last_games"))
+    so_far = Window.partitionBy("season", "team").orderBy("start_date").rowsBetween(Window.unboundedPreceding, 0)
+    lately = so_far.rowsBetween(1 - recent, 0)
+    games = F.slice(F.reverse(F.flatten(F.collect_list("last_games").over(lately))), 1, recent)
+    known = F.filter(F.transform("recent_games", lambda g: g["net_epa"]), lambda x: x.isNotNull())
+    running = lambda c: F.sum(c).over(so_far)
+    return (sums.join(last, day).withColumn("recent_games", games)
+            .select(*day, running("games").alias("games"),
+                    F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, x: a + x), F.size(known)).alias("roll3_net_epa"),
+                    *[F.try_divide(running(f"{name}_sum"), running(f"{name}_n")).alias(name) for name in means]))
+
+
+def upcoming_matchups(games: DataFrame, sides: DataFrame, ratings: DataFrame, members: DataFrame,
+                      min_games: int = 2, recent: int = 3) -> DataFrame:
+    """Games still to be played between members: home minus away of this season's form before the game starts.
+
+    ``sides`` are the member sides of settled games. Games in which a side has
+    played fewer than ``min_games`` games, or a difference is unknown, are left out.
+    """
+    rated = sides.join(ratings.select("season", F.col("team").alias("opponent"), F.col("sp_rating").alias("opponent_sp_rating")),
+                       ["season", "opponent"], "left")
+    form = _form_after_each_day(rated, recent).select("season", "team", "start_date", F.struct(
+        "games", "off_epa", "def_epa", "roll3_net_epa", "win_pct", "opp_rating").alias("form"))
+    ahead = keep_members(keep_members(games.filter(~F.col("completed")), members, "home_team"), members, "away_team")
+    ahead = ahead.select(F.col("id").alias("game_id"), "season", "week", "season_type", "start_date", "home_team", "away_team")
+    # Start times of games ahead are put among those played; each takes the form of the last one before it.
+    asked = ahead.select("season", "start_date", F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
+    times = form.join(asked.withColumn("asked", F.lit(True)), ["season", "team", "start_date"], "full_outer")
+    earlier = Window.partitionBy("season", "team").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    entering = times.withColumn("form", F.last("form", ignorenulls=True).over(earlier)).filter("asked and form.games >= %d" % min_games)
+    side = lambda name: entering.select("season", "start_date", F.col("team").alias(f"{name}_team"), F.col("form").alias(name))
+    both = ahead.join(side("home"), ["season", "start_date", "home_team"]).join(side("away"), ["season", "start_date", "away_team"])
+    diffs = {"off_epa_diff": "off_epa", "def_epa_diff": "def_epa", "roll3_net_epa_diff": "roll3_net_epa",
+             "win_pct_diff": "win_pct", "sos_diff": "opp_rating"}
+    return both.select("game_id", "season", "week", "season_type", "home_team", "away_team", *[
+        (F.col(f"home.{c}") - F.col(f"away.{c}")).alias(name) for name, c in diffs.items()]).dropna(subset=list(diffs))
+
+
 def prior_season_features(games: DataFrame, ratings: DataFrame, season_eff: DataFrame) -> DataFrame:
     """Per settled game with a winner: home minus away of the previous season's
     rating, mean net EPA and win rate, looked up at exactly season - 1.

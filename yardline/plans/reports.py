@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.functions.columns import normal_cdf
+from yardline.models import glm
 from yardline.operators import aggregates, cells, features, ranking, win_totals
 from yardline.plans import modeling
 from yardline.plans.context import Warehouse
@@ -53,6 +55,24 @@ def schedule_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("game_id", "week", "home_team", "away_team", "home_win_prob", "favourite")
 
 
+def upcoming_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the games still to be played with the in-season win model, next to the market; written as a table.
+
+    The model learns from every settled game with form on both sides, the
+    running season included. It is only fitted where a game lies ahead.
+    """
+    wh = Warehouse.of(spark, data_dir).stored("member_sides")
+    ahead = materialize(features.upcoming_matchups(wh.games, wh.member_sides, wh.ratings, wh.members))
+    chance = F.lit(None).cast("double")
+    if not ahead.isEmpty():
+        chance = glm.fit_glm(wh.game_feed, "home_won", modeling.WIN_FEATURES, "binomial").mean()
+    out = ahead.withColumn("home_win_prob", chance).join(wh.consensus.select("game_id", "spread"), "game_id", "left").select(
+        "game_id", "season", "week", "season_type", "home_team", "away_team", "home_win_prob",
+        F.when(F.col("home_win_prob") >= 0.5, F.col("home_team")).otherwise(F.col("away_team")).alias("favourite"),
+        normal_cdf(-F.col("spread") / modeling.MARKET_SD).alias("market_win_prob"))
+    return publish_table(out, "upcoming_forecast")
+
+
 def _forecast_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = schedule_forecast(spark, data_dir)
     wh = Warehouse.of(spark, data_dir)

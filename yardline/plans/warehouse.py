@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.functions.columns import normal_cdf
-from yardline.models import margins
+from yardline.models import margins, opponents
 from yardline.operators import aggregates, conform, dimensions, facts, features, ranking
 from yardline.plans.context import Warehouse
 from yardline.sources.sinks import export_feed, publish_table
@@ -116,6 +116,14 @@ def margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.margin_ratings(conform.team_game_sides(Warehouse.of(spark, data_dir).games))
 
 
+def adjusted_efficiency(spark: SparkSession, data_dir: str, penalty: float = 100.0) -> DataFrame:
+    """Offence and defence of every team and season in expected points per play, adjusted for the opponents met."""
+    plays = conform.clean_plays_light(Warehouse.of(spark, data_dir).plays, facts.EFFICIENCY_COLUMNS)
+    return opponents.adjusted_efficiency(plays.filter(facts.eligible_scrimmage(plays)).select(
+        F.col("year").alias("season"), F.col("pos_team").alias("offence"), F.col("def_pos_team").alias("defence"),
+        F.col("EPA").alias("points")), penalty)
+
+
 def entering_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form entering each member team-game from earlier games of the season."""
     return features.entering_form_view(features.entering_form(Warehouse.of(spark, data_dir).member_sides))
