@@ -12,6 +12,7 @@ from yardline.llm import (
     infill,
     jaccard,
     licenses,
+    manifest,
     merkle,
     packing,
     personal,
@@ -22,6 +23,7 @@ from yardline.llm import (
     shards,
 )
 from yardline.llm.expressions import blank_words
+from yardline.sources.storage import new_output_dir
 
 N_SHARDS = 40
 SEQUENCE_TOKENS = 2048
@@ -83,6 +85,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents in shards; what each shard holds, so that readers can skip the others."""
+    return manifest.store_shards(documents(spark, data_dir), new_output_dir(spark, "document_shards"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every text and of an edited copy, whose second half comes from the next document."""
     text = F.coalesce(F.col("text"), F.lit(""))
