@@ -15,6 +15,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def running_totals(values: Column) -> Column:
+    """The sum of each number of an array and all before it.
+
+    A list is copied for every element added to it, so the array is summed in
+    blocks of about the square root of its length.
+    """
+    def sums(numbers: Column, start: Column) -> Column:
+        add = lambda seen, x: F.struct((seen["total"] + x).alias("total"), F.array_append(seen["sums"], seen["total"] + x).alias("sums"))
+        return F.aggregate(numbers, F.struct(start.alias("total"), F.array().cast("array<int>").alias("sums")), add, lambda seen: seen["sums"])
+
+    def in_blocks(numbers: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+        blocks = let(width, lambda w: F.transform(
+            F.sequence(F.lit(1), F.size(numbers), w), lambda first: F.slice(numbers, first, w)))
+        totals = lambda b: F.transform(b, lambda block: F.aggregate(block, F.lit(0), lambda a, x: a + x))
+        return let(blocks, lambda b: let(sums(totals(b), F.lit(0)), lambda ends: F.flatten(F.transform(
+            b, lambda block, i: sums(block, F.coalesce(F.get(ends, i - 1), F.lit(0)))))))
+
+    return let(values, lambda v: F.when(F.size(v) <= 8, sums(v, F.lit(0))).otherwise(in_blocks(v)))
+
+
 def blank_words(text: Column) -> Column:
     """The runs of characters other than blanks (space, tab to carriage return); null has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardline.llm.expressions import let
+from yardline.llm.expressions import let, running_totals
 
 # Strong patterns: kind, pattern, the group whose length counts, and that length at least.
 STRONG = [
@@ -38,15 +38,10 @@ def located(text: Column, kind: str, pattern: str, group: int = 0, least: int =
     and the matches themselves are laid end to end.
     """
     def spans(found: Column, gaps: Column, values: Column) -> Column:
-        def add(seen: Column, i: Column) -> Column:
-            start = seen["at"] + F.length(F.get(gaps, i))
-            end = start + F.length(F.get(found, i))
-            span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-            return F.struct(end.alias("at"), F.when(
-                F.length(F.get(values, i)) >= least, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
-
-        start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda seen: seen["spans"])
+        lengths = F.transform(found, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
+        span = lambda match, end: F.struct((end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+        return let(running_totals(lengths), lambda ends: F.filter(F.transform(found, lambda match, i: F.when(
+            F.length(F.get(values, i)) >= least, span(match, F.get(ends, i)))), lambda s: s.isNotNull()))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, no_spans())
                .otherwise(let(F.struct(F.split(text, pattern).alias("gaps"), (
