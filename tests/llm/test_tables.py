@@ -59,11 +59,11 @@ def test_edited_text_and_likeness(spark, sf001):
 
 
 def test_next_document_over_odd_rows(odd_docs, no_docs):
-    rows = merkle.with_next(odd_docs.select("doc_id", "text"), ["text"]).collect()
+    rows = merkle.with_next(odd_docs.select("doc_id", "text"), {"text": F.col("text")}).collect()
     assert len(rows) == odd_docs.count()
     texts = {r["doc_id"]: r["text"] for r in rows}
     assert all(r["next_text"] == texts[r["doc_id"] - 1] for r in rows if r["doc_id"] and r["doc_id"] != 9)
-    assert merkle.with_next(no_docs.select("doc_id", "text"), ["text"]).collect() == []
+    assert merkle.with_next(no_docs.select("doc_id", "text"), {"text": F.col("text")}).collect() == []
 
 
 def test_changed_branches(spark):

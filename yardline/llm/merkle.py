@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardline.llm.expressions import let
+from yardline.llm.expressions import let, stored
 
 SECTION_END, PARAGRAPH_END, SENTENCE_END = "(?<=\n\n)(?!\n)", "(?<=\n)(?!\n)", "(?<=[.!?|] )"
 # No leaf is longer than this. About one in CUT_ONE_IN places of a longer sentence is a cut, told by the
@@ -89,8 +89,10 @@ def changed_sections(a: Column, b: Column) -> Column:
     return F.when(F.substring(a, 1, 16) == F.substring(b, 1, 16), F.array().cast("array<int>")).otherwise(places)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Adds next_<column>: the value in the document that follows by descending doc_id; the first follows the last.
+def with_next(docs: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Adds the named values and next_<name>: the value of the document that follows by descending doc_id.
+
+    The first document follows the last.
 
     Documents are dealt by ranges of ids of about equal counts. Within a range
     the next row is at hand; the last row of a range continues with the first of
@@ -108,14 +110,15 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     everything = Window.orderBy(F.desc("id_range"))
     wrapped = F.coalesce(F.lead("doc_id").over(everything), F.first("doc_id").over(everything))
     follows = heads.select("id_range", wrapped.alias("head_id"))
-    values = [F.col(c).alias(f"head_{c}") for c in columns]
-    head_rows = (docs.join(F.broadcast(heads), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                 .select(F.col("doc_id").alias("head_id"), *values))
+    # The few first rows are picked before their values are computed.
+    head_rows = stored(docs.join(F.broadcast(heads), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "range_heads").select(
+        F.col("doc_id").alias("head_id"), *[v.alias(f"head_{c}") for c, v in values.items()])
     first_below = follows.join(head_rows, "head_id", "left").drop("head_id")
     within = Window.partitionBy("id_range").orderBy(F.desc_nulls_last("doc_id"))
     last = F.lead(F.lit(True)).over(within).isNull()
-    following = ranged.select("*", last.alias("is_last"), *[F.lead(c).over(within).alias(f"next_{c}") for c in columns])
+    following = ranged.withColumns(values).select(
+        "*", last.alias("is_last"), *[F.lead(c).over(within).alias(f"next_{c}") for c in values])
     joined = following.join(first_below, "id_range", "left")
-    for c in columns:
+    for c in values:
         joined = joined.withColumn(f"next_{c}", F.when(F.col("is_last"), F.col(f"head_{c}")).otherwise(F.col(f"next_{c}")))
-    return joined.drop("id_range", "is_last", *[f"head_{c}" for c in columns])
+    return joined.drop("id_range", "is_last", *[f"head_{c}" for c in values])

@@ -93,9 +93,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every text and of an edited copy, whose second half comes from the next document."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = documents(spark, data_dir).select("doc_id", text.alias("text"), merkle.fingerprint(text).alias("fingerprint"))
+    docs = documents(spark, data_dir).select("doc_id", text.alias("text"))
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
-    edited = (merkle.with_next(docs, ["text", "fingerprint"])
+    edited = (merkle.with_next(docs, {"text": F.col("text"), "fingerprint": merkle.fingerprint(F.col("text"))})
               .withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), n - half),
                                              F.substring(F.col("next_text"), F.lit(1), half)))
               .select("doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
