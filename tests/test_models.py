@@ -169,6 +169,17 @@ def test_pca_matches_numpy_and_sign_rule(spark):
         assert col[np.argmax(np.abs(col))] > 0
 
 
+def test_kmeans_runs_until_its_centers_stay(spark):
+    # On nearly even points, clusters pass on a few points in each of more than a hundred steps.
+    x = np.arange(3000) + 0.1 * np.sin(np.arange(3000))
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(x)], "id int, x double").coalesce(2)
+    fit = multivariate.kmeans_restarts(df, ["x"], ["id"], k=12, restarts=2, seed=1)
+    near = np.abs(x[:, None] - fit.centers[:, 0]).argmin(axis=1)
+    means = np.array([x[near == c].mean() for c in range(12)])
+    assert np.allclose(means, fit.centers[:, 0], atol=1e-9)
+    assert np.isclose(((x - means[near]) ** 2).sum(), fit.total_wss)
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(4)
     centers = np.array([[0, 0], [10, 0], [0, 10]])
