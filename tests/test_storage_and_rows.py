@@ -9,8 +9,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import feed, play
 from yardline.operators import conform, facts
 from yardline.plans import evaluation, modeling, quality_jobs, reports, sources_jobs
+from yardline.plans.context import Warehouse
 from yardline.sources import landing, pages, sinks
 
 
@@ -112,3 +114,14 @@ def test_passers_are_ranked_by_the_mean_of_their_scored_passes(spark, sf001):
     assert whole
     for r in whole:
         assert math.isclose(r["mean_cpoe"], sum(passes[r["season"], r["passer"]]) / r["attempts"], abs_tol=1e-9)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_plays_are_shuffled_once(spark):
+    plays = feed(spark, "plays", [play(1, 1, "A", "B"), play(1, 1, "A", "B"), play(1, 1, "A", "B", EPA=0.7)])
+    clean = conform.clean_plays_full(plays)
+    assert clean.count() == 2 == clean.select("play_key").distinct().count()
+    assert _plan(clean).count("Exchange hashpartitioning") == 1
