@@ -125,3 +125,20 @@ def test_whole_plays_are_shuffled_once(spark):
     clean = conform.clean_plays_full(plays)
     assert clean.count() == 2 == clean.select("play_key").distinct().count()
     assert _plan(clean).count("Exchange hashpartitioning") == 1
+
+
+def _plays_and_ratings(spark, folder) -> str:
+    """Two teams' rushes and the tables that the play feed needs."""
+    rushes = [play(1, i, "A", "B", down=1 + i % 4, distance=i % 7, yards_to_goal=10 + i * i % 80, pos_score_diff_start=i % 5,
+                   yards_gained=i * 3 % 11) for i in range(40)]
+    feed(spark, "plays", rushes).write.parquet(f"{folder}/plays.parquet")
+    feed(spark, "team_seasons", [{"school": "A", "classification": "fbs"}]).write.parquet(f"{folder}/team_seasons.parquet")
+    feed(spark, "sp_ratings", [{"year": 2024, "team": "B", "rating": 3.0}]).write.parquet(f"{folder}/sp_ratings.parquet")
+    return str(folder)
+
+
+def test_the_rushing_fit_makes_no_play_keys(spark, tmp_path):
+    variables = modeling.ryoe_variables(Warehouse(spark, _plays_and_ratings(spark, tmp_path)))
+    assert variables.count() == 40
+    assert variables.columns == ["yards_gained", *modeling.RYOE_FEATURES]
+    assert "row_number" not in _plan(variables)
