@@ -142,3 +142,9 @@ def test_the_rushing_fit_makes_no_play_keys(spark, tmp_path):
     assert variables.count() == 40
     assert variables.columns == ["yards_gained", *modeling.RYOE_FEATURES]
     assert "row_number" not in _plan(variables)
+
+
+def test_tables_derive_from_the_stored_plays(spark, tmp_path):
+    wh = Warehouse(spark, _plays_and_ratings(spark, tmp_path)).with_stored_plays()
+    assert wh.clean.count() == 40
+    assert not [f for f in wh.clean.inputFiles() + wh.plays_feed.inputFiles() if "/plays.parquet/" in f]
