@@ -73,6 +73,25 @@ def test_csv_text_comes_back_unchanged(spark, tmp_path):
         sources_jobs.land_csv_plays(spark, [])
 
 
+@pytest.mark.parametrize(("end", "name", "shared"), [
+    ("\n", 'O"Neil, J', True), ("\r\n", 'O"Neil, J', True), ("\n", "two\nlines", False), ("\n", "a\rb", False),
+    ("\r\n", "two\nlines", False), ("\n", '"\n"', False)])
+def test_tasks_share_a_large_csv_file(spark, tmp_path, end, name, shared):
+    """Made-up names; only text with a line break keeps a file in one task."""
+    rows = [(i, name if i == 700 else f"  team {i}") for i in range(1000)]
+    with open(f"{tmp_path}/a.csv", "w", newline="") as f:
+        csv.writer(f, lineterminator=end).writerows([("id", "home_team"), *rows])
+    part = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(part)
+    spark.conf.set(part, "2000")
+    try:
+        df = feeds.scan_csv_by_name(spark, [f"{tmp_path}/a.csv"], "id bigint, home_team string")
+        assert sorted(map(tuple, df.collect())) == rows
+        assert (df.rdd.getNumPartitions() > 1) == shared
+    finally:
+        spark.conf.set(part, before)
+
+
 def test_a_later_delivery_replaces_the_games_it_holds(spark, tmp_path):
     """Three made-up deliveries: the second corrects game 1, the third, of another season, repeats game 2."""
     def delivery(season, pull, day, *plays):
