@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from yardline.plans.context import Warehouse
+from yardline.plans.modeling import STYLE_FEATURES
 from yardline.sources.feeds import FEED_DDL
 
 T0 = dt.datetime(2024, 1, 1, 12, 0)
@@ -36,3 +39,19 @@ def play(gid, num, off, dfn, **kw):
              feed_season=2024, feed_pull_id="2024-a", feed_fetched_at=T0)
     r.update(kw)
     return r
+
+
+def round_styles(spark: SparkSession, n: int = 1600) -> Warehouse:
+    """A warehouse whose ``n`` made-up teams have styles on a nearly even circle.
+
+    Five clusters can turn along it at almost no cost, so some k-means runs need more than 100 passes.
+    """
+    rows = []
+    for i in range(n):
+        u = 2 * math.pi * i / n
+        t = u + 0.004 * math.sin(5 * u)
+        rows.append((f"Team {i}", 2024, *[math.cos(t + 2 * math.pi * j / 7) for j in range(7)]))
+    wh = Warehouse(spark, "")
+    wh.style_profile = spark.createDataFrame(
+        rows, "team string, season int, " + ", ".join(f"{c} double" for c in STYLE_FEATURES)).coalesce(2)
+    return wh

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests.builders import round_styles
 from yardline.operators import evaluate
+from yardline.plans import evaluation
 
 
 def test_probability_metrics_known_answer(spark):
@@ -64,6 +66,12 @@ def test_adjusted_rand_known_answers_and_relabelling(spark):
     assert abs(ari(a, b) - ari([x + 10 for x in a], [7 - x for x in b])) < 1e-12
 
 
+def test_clusterings_are_compared_when_they_settle_slowly(spark):
+    got = evaluation.adjusted_rand(spark, round_styles(spark)).first()
+    # Two cuts of a circle into five even arcs agree by 0.375 at least.
+    assert got["n"] == 1600 and 0.35 < got["ari"] <= 1
+
+
 def test_disagreement_threshold_and_opposite_picks(spark):
     df = spark.createDataFrame([(1, 0.9, 0.2), (0, 0.6, 0.55), (1, 0.7, 0.65), (0, 0.2, 0.8)], "y int, a double, b double")
     got = {r["metric"]: r["value"] for r in evaluate.disagreement(df, "y", "a", "b").collect()}
