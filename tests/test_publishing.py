@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from tests.builders import round_styles
 from yardline.operators import evaluate
 from yardline.plans import evaluation, modeling, publishing
 from yardline.sources import sinks
@@ -35,3 +37,15 @@ def test_the_parity_table_is_published_before_a_disagreement_stops_the_run(spark
     with pytest.raises(evaluate.ParityFailure):
         evaluation.coefficient_parity(spark, sf01, rtol=-1.0)
     assert sinks.read_published(spark, "model_parity").count() > 10
+
+
+def test_archetypes_are_published_when_their_clusters_settle_slowly(spark):
+    sinks.publish_table(publishing.team_archetypes(spark, round_styles(spark)), "slow_archetypes")
+    teams = sinks.read_published(spark, "slow_archetypes").toPandas()
+    assert len(teams) == teams["team"].nunique() == 1600
+    # The styles lie in a plane, so the two components keep all distances.
+    x = teams[["pc1", "pc2"]].to_numpy()
+    means = teams.groupby("cluster")[["pc1", "pc2"]].mean()
+    dist = ((x[:, None, :] - means.to_numpy()) ** 2).sum(axis=2)
+    own = dist[np.arange(len(x)), means.index.get_indexer(teams["cluster"])]
+    assert len(means) == 5 and np.all(own <= dist.min(axis=1) + 1e-9)
